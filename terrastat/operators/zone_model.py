@@ -1,0 +1,52 @@
+"""Zone-level aggregates and the restricted contiguity graph of the zone model.
+
+The zone model aggregates valid listings to their stored zone, keeps zones
+with enough listings, and restricts the queen graph (built on every zone with
+geometry) to those zones before standardising it again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.stats import grouped_quantiles
+from . import weights as W
+from .listings import is_apartment, is_fallback_match, is_new_preservation, valid_listings
+
+PREDICTORS = ["median_area", "share_new", "share_apartment"]
+
+
+def zone_aggregates(listings: DataFrame, key: str = "zone_id", keep_null: bool = False) -> DataFrame:
+    """Per zone: n, median unit price and price, median area, category shares, logs."""
+    v = valid_listings(listings)
+    if not keep_null:
+        v = v.where(F.col(key).isNotNull())
+    v = v.withColumn("_new", is_new_preservation().cast("double")) \
+         .withColumn("_apt", is_apartment().cast("double")) \
+         .withColumn("_fb", is_fallback_match().cast("double"))
+    extra = [F.count(F.lit(1)).alias("n"), F.avg("_new").alias("share_new"),
+             F.avg("_apt").alias("share_apartment"), F.avg("_fb").alias("fallback_share")]
+    u = grouped_quantiles(v, [key], "u", {"median_unit_price": 0.5}, extra=extra)
+    p = grouped_quantiles(v, [key], "price_eur", {"median_price": 0.5})
+    a = grouped_quantiles(v, [key], "area_living_m2", {"median_area": 0.5})
+    out = u.join(p, key).join(a, key) if not keep_null else \
+        u.join(p, [key], "left").join(a, [key], "left")
+    return (out.withColumn("log_median_unit_price", F.log("median_unit_price"))
+            .withColumn("log_median_price", F.log("median_price")))
+
+
+def model_zones(listings: DataFrame, min_n: int = 3) -> DataFrame:
+    """Zone aggregates with n ≥ min_n and y = ln(median unit price)."""
+    z = zone_aggregates(listings).where(F.col("n") >= min_n)
+    return z.withColumn("y", F.col("log_median_unit_price"))
+
+
+def restricted_queen(zones: DataFrame, keep: DataFrame, id_col: str = "zone_id") -> DataFrame:
+    """Queen edges among ``keep`` ids, row-standardised (islands have no rows)."""
+    q = W.queen_edges(zones, "zone_id")
+    return W.row_standardize(W.subset_edges(q, keep, id_col))
+
+
+def complete_cases(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.dropna(subset=cols)
