@@ -87,7 +87,7 @@ def strictly_inside_segments(segs: str, px: str, py: str) -> str:
     """
     crossings = (
         f"aggregate({segs}, 0, (acc, s) -> acc + IF(((s.y1 > {py}) <> (s.y2 > {py})) AND "
-        f"({px} < (s.x2 - s.x1) * ({py} - s.y1) / (s.y2 - s.y1) + s.x1), 1, 0))"
+        f"({px} < try_divide((s.x2 - s.x1) * ({py} - s.y1), s.y2 - s.y1) + s.x1), 1, 0))"
     )
     on_edge = (
         f"exists({segs}, s -> ((s.x2 - s.x1) * ({py} - s.y1) - (s.y2 - s.y1) * ({px} - s.x1)) = 0 "
@@ -108,7 +108,7 @@ def point_segment_distance(segs: str, px: str, py: str) -> str:
 def _clamp_t(s: str, px: str, py: str) -> str:
     num = f"(({px} - {s}.x1) * ({s}.x2 - {s}.x1) + ({py} - {s}.y1) * ({s}.y2 - {s}.y1))"
     den = f"(power({s}.x2 - {s}.x1, 2) + power({s}.y2 - {s}.y1, 2))"
-    return f"IF({den} = 0, 0D, greatest(0D, least(1D, {num} / {den})))"
+    return f"IF({den} = 0, 0D, greatest(0D, least(1D, try_divide({num}, {den}))))"
 
 
 def interior_point(geom: str = "geom") -> Column:
@@ -125,7 +125,7 @@ def interior_point(geom: str = "geom") -> Column:
     ystar = (f"IF(size({ys}) < 2, NULL, ({ys}[int(size({ys}) / 2) - 1] + {ys}[int(size({ys}) / 2)]) / 2)")
     segs = part_segments(best)
     xs = (f"array_sort(filter(transform({segs}, s -> IF((s.y1 > ys_) <> (s.y2 > ys_), "
-          f"s.x1 + (ys_ - s.y1) * (s.x2 - s.x1) / (s.y2 - s.y1), NULL)), v -> v IS NOT NULL))")
+          f"s.x1 + try_divide((ys_ - s.y1) * (s.x2 - s.x1), s.y2 - s.y1), NULL)), v -> v IS NOT NULL))")
     spans = (f"transform(sequence(0, int(size(xs_) / 2) - 1), k -> named_struct("
              f"'w', xs_[2 * k + 1] - xs_[2 * k], 'm', (xs_[2 * k] + xs_[2 * k + 1]) / 2))")
     return F.expr(
@@ -197,3 +197,79 @@ def segment_table_sql(geom: str = "geom") -> str:
     return (f"flatten(transform({geom}, (p, pi) -> flatten(transform(p, (r, ri) -> "
             f"transform({_ring_segments_sql('r')}, s -> named_struct('part', pi, 'ring', ri, "
             f"'x1', s.x1, 'y1', s.y1, 'x2', s.x2, 'y2', s.y2))))))")
+
+
+def _let(value_sql: str, var: str, body_sql: str) -> str:
+    """Bind ``var`` to ``value_sql`` inside ``body_sql`` (a one-element transform)."""
+    return f"transform(array({value_sql}), {var} -> {body_sql})[0]"
+
+
+def _clip_pass_sql(r: str, a: str, b: str, c: str) -> str:
+    """One Sutherland–Hodgman pass of ring ``r`` against the half-plane a·x + b·y ≤ c."""
+    def inside(p: str) -> str:
+        return f"(({a}) * {p}.x + ({b}) * {p}.y <= ({c}))"
+    cut = "named_struct('x', e.p.x + (e.c.x - e.p.x) * e.t, 'y', e.p.y + (e.c.y - e.p.y) * e.t)"
+    cur, prev = f"{r}[i]", f"{r}[(i + size({r}) - 1) % size({r})]"
+    t = (f"try_divide(({c}) - (({a}) * {prev}.x + ({b}) * {prev}.y), "
+         f"({a}) * ({cur}.x - {prev}.x) + ({b}) * ({cur}.y - {prev}.y))")
+    edge = f"named_struct('c', {cur}, 'p', {prev}, 't', {t})"
+    body = (f"CASE WHEN {inside('e.c')} AND {inside('e.p')} THEN array(e.c) "
+            f"WHEN {inside('e.c')} THEN array({cut}, e.c) "
+            f"WHEN {inside('e.p')} THEN array({cut}) ELSE array() END")
+    per_vertex = f"transform(sequence(0, size({r}) - 1), i -> {_let(edge, 'e', body)})"
+    return f"IF(size({r}) = 0, {r}, flatten({per_vertex}))"
+
+
+def clip_ring_sql(r: str, planes: list[tuple[str, str, str]]) -> str:
+    """Ring ``r`` clipped to the convex region ∩ (a·x + b·y ≤ c)."""
+    cur = r
+    for k, (a, b, c) in enumerate(planes):
+        var = f"cr{k}_"
+        cur = _let(cur, var, _clip_pass_sql(var, a, b, c))
+    return cur
+
+
+def ring_area_abs_sql(r: str) -> str:
+    return f"abs({_ring_cross_sum_sql(r)}) / 2"
+
+
+def clipped_area_sql(geom: str, planes: list[tuple[str, str, str]]) -> str:
+    """Area of polygon ``geom`` inside a convex region given by half-planes."""
+    ring = _let(clip_ring_sql("r", planes), "cc_", f"abs({_ring_cross_sum_sql('cc_')}) / 2")
+    part = f"aggregate(transform(p, (r, j) -> IF(j = 0, 1D, -1D) * {ring}), 0D, (a, v) -> a + v)"
+    return f"aggregate(transform({geom}, p -> {part}), 0D, (a, v) -> a + v)"
+
+
+def box_planes(minx: str, miny: str, maxx: str, maxy: str) -> list[tuple[str, str, str]]:
+    return [("-1D", "0D", f"-({minx})"), ("1D", "0D", maxx), ("0D", "-1D", f"-({miny})"), ("0D", "1D", maxy)]
+
+
+def triangle_planes(t: str) -> list[tuple[str, str, str]]:
+    """Half-planes of triangle struct ``t`` (ax, ay, bx, by, cx, cy, s) with orientation s."""
+    edges = [("a", "b"), ("b", "c"), ("c", "a")]
+    out = []
+    for p, q in edges:
+        ex, ey = f"({t}.{q}x - {t}.{p}x)", f"({t}.{q}y - {t}.{p}y)"
+        out.append((f"{t}.s * {ey}", f"-{t}.s * {ex}", f"{t}.s * ({ey} * {t}.{p}x - {ex} * {t}.{p}y)"))
+    return out
+
+
+def fan_triangles_sql(geom: str) -> str:
+    """Signed fan triangles of every ring: the region's indicator is their signed sum.
+
+    array<struct<ax,ay,bx,by,cx,cy,s,w>>: s is the triangle's orientation, w the
+    weight (+1 shells, −1 holes, times the ring's orientation sign).
+    """
+    ring_tris = (
+        "IF(size(r) < 3, array(), transform(sequence(1, size(r) - 2), i -> named_struct("
+        "'ax', r[0].x, 'ay', r[0].y, 'bx', r[i].x, 'by', r[i].y, 'cx', r[i + 1].x, 'cy', r[i + 1].y, "
+        "'s', sign((r[i].x - r[0].x) * (r[i + 1].y - r[0].y) - (r[i].y - r[0].y) * (r[i + 1].x - r[0].x)), "
+        f"'w', IF(j = 0, 1D, -1D) * IF(({_ring_cross_sum_sql('r')}) < 0, -1D, 1D))))")
+    return f"filter(flatten(flatten(transform({geom}, p -> transform(p, (r, j) -> {ring_tris})))), t -> t.s <> 0)"
+
+
+def intersection_area_sql(a_geom: str, b_geom: str) -> str:
+    """Area of A ∩ B for polygons without self-overlap: B's signed fan, each triangle clips A."""
+    tri_area = clipped_area_sql(a_geom, triangle_planes("t"))
+    return (f"aggregate(transform({fan_triangles_sql(b_geom)}, t -> t.w * t.s * ({tri_area})), 0D, "
+            f"(acc, v) -> acc + v)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """Create a session with the library's settings (used by tests and scripts)."""
     builder = SparkSession.builder.master(master).appName("terrastat")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     if checkpoint_dir:
@@ -36,15 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a cluster job must not fall back to a
-    machine-local folder.
+    A session on a local master (one machine, as in tests) that names none
+    gets a fresh folder of its own; a cluster session without the setting is
+    an error, since a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="terrastat-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    raise RuntimeError("spark.checkpoint.dir is not set on this session")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -59,3 +63,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of one job."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "terrastat", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    This cuts the lineage of a multi-stage job, so a lost executor recomputes
+    from the written table instead of from the raw layers.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
