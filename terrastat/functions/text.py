@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from ..session import ship_package
+
 _NON_ALNUM = re.compile(r"[^a-z0-9]+")
 
 
@@ -30,6 +32,7 @@ def _slug_udf(s: pd.Series) -> pd.Series:
 
 def slug(c: Column) -> Column:
     """Stable slug of a label (Arrow-batched per partition)."""
+    ship_package()
     return _slug_udf(c)
 
 

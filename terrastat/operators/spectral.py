@@ -1,0 +1,155 @@
+"""Log-determinants and inverse operators of I − ρW, one connected component at a time.
+
+The likelihood of the spatial lag and error models needs ln det(I − ρW),
+and their standard errors and impacts need traces and products of
+A = W(I − ρW)⁻¹.  I − ρW is block diagonal over the connected components of
+the graph, so each component is an independent problem: Spark groups the edge
+table by component and each group is solved densely with NumPy inside an
+Arrow batch function.  Islands (no links) contribute ln 1 = 0 and A = 0.
+
+Eigenvalues are computed once per component and kept as a distributed
+table; ln det(I − ρW) = Σ ln|1 − ρλ| is then a map over that table with a
+partial sum per partition, evaluated for a whole grid of ρ at a time.  The
+cost of one component is cubic in its size, so this suits graphs whose
+components stay moderate (study areas split by water, districts), which is
+how the zone graphs grow: larger data adds further areas, not larger ones.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import materialize, ship_package
+from . import components as C
+
+
+def label_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+    """(id, component, size) for every node (islands are components of size 1)."""
+    return C.connected_components(spark, nodes.select("id"), edges.select("src", "dst"), name=f"{name}-cc")
+
+
+def _component_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    lab = labels.select(F.col("id").alias("src"), F.col("component").alias("component"),
+                        F.col("size").alias("size")).where(F.col("size") > 1)
+    return edges.select("src", "dst", F.col("weight").cast("double")).join(lab, "src")
+
+
+def _dense(pdf: pd.DataFrame, ids: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    if ids is None:
+        ids = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]))
+    pos = pd.Series(np.arange(len(ids)), index=ids)
+    m = np.zeros((len(ids), len(ids)))
+    np.add.at(m, (pos[pdf["src"].to_numpy()].to_numpy(), pos[pdf["dst"].to_numpy()].to_numpy()),
+              pdf["weight"].to_numpy(dtype=float))
+    return ids, m
+
+
+def _eig_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    _, m = _dense(pdf)
+    lam = np.linalg.eigvals(m)
+    comp = pdf["component"].iloc[0]
+    return pd.DataFrame({"component": comp, "re": lam.real, "im": lam.imag})
+
+
+def eigenvalues(spark: SparkSession, edges: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """(component, re, im): the eigenvalues of W restricted to every non-trivial component."""
+    ship_package(spark)
+    ce = _component_edges(edges, labels)
+    eig = ce.groupBy("component").applyInPandas(_eig_group, "component bigint, re double, im double")
+    return materialize(spark, eig, f"{name}-eigenvalues")
+
+
+def logdet(eig: DataFrame, rhos) -> np.ndarray:
+    """ln det(I − ρW) for every ρ in ``rhos``, summed over the eigenvalue table."""
+    grid = np.asarray(rhos, dtype=float)
+
+    def partial(batches):
+        acc = np.zeros(len(grid))
+        for b in batches:
+            lam = b["re"].to_numpy() + 1j * b["im"].to_numpy()
+            acc += np.log(np.abs(1.0 - grid[None, :] * lam[:, None])).sum(axis=0)
+        yield pd.DataFrame({"g": np.arange(len(grid)), "v": acc})
+
+    rows = (eig.mapInPandas(partial, "g int, v double")
+            .groupBy("g").agg(F.sum("v").alias("v")).collect())
+    out = np.zeros(len(grid))
+    for r in rows:
+        out[r["g"]] = r["v"]
+    return out
+
+
+def maximise(objective, lo: float = -0.999, hi: float = 0.999, points: int = 41, rounds: int = 5) -> float:
+    """Maximise a smooth one-dimensional function by repeated grid refinement.
+
+    ``objective`` maps an array of parameter values to an array of values, so
+    each round is one Spark job over the eigenvalue table.
+    """
+    a, b = lo, hi
+    best = None
+    for _ in range(rounds):
+        grid = np.linspace(a, b, points)
+        vals = objective(grid)
+        i = int(np.nanargmax(vals))
+        best = grid[i]
+        step = grid[1] - grid[0]
+        if 0 < i < points - 1:
+            y0, y1, y2 = vals[i - 1], vals[i], vals[i + 1]
+            den = y0 - 2 * y1 + y2
+            if den < 0:
+                best = grid[i] + 0.5 * step * (y0 - y2) / den
+        a, b = max(lo, grid[i] - step), min(hi, grid[i] + step)
+    return float(best)
+
+
+def _operators_group(key, edges_pdf: pd.DataFrame, nodes_pdf: pd.DataFrame, rho: float,
+                     vec_cols: list[str]) -> pd.DataFrame:
+    ids = np.sort(nodes_pdf["id"].to_numpy())
+    _, w = _dense(edges_pdf, ids)
+    n = len(ids)
+    inv = np.linalg.inv(np.eye(n) - rho * w)
+    a = inv @ w
+    out = pd.DataFrame({
+        "id": ids,
+        "inv_ii": np.diag(inv),
+        "a_ii": np.diag(a),
+        "aa_ii": np.einsum("ij,ji->i", a, a),
+        "a_row2": (a * a).sum(axis=0),
+        "inv_rowsum": inv.sum(axis=1),
+        "a_rowsum": a.sum(axis=1),
+    })
+    nv = nodes_pdf.set_index("id").loc[ids]
+    for c in vec_cols:
+        v = nv[c].to_numpy(dtype=float)
+        out[f"a_{c}"] = a @ v
+        out[f"inv_{c}"] = inv @ v
+    return out
+
+
+def dense_operators(spark: SparkSession, nodes: DataFrame, edges: DataFrame, labels: DataFrame,
+                    rho: float, vec_cols: list[str], name: str) -> DataFrame:
+    """Per node: diagonals, column norms and row sums of (I − ρW)⁻¹ and A, and A·v, (I − ρW)⁻¹·v.
+
+    ``nodes`` has id and the vector columns.  Σ a_ii = tr(A), Σ aa_ii = tr(AA),
+    Σ a_row2 = tr(A'A) (column sums of squares).  Islands get the identity
+    for (I − ρW)⁻¹ and zero for A.
+    """
+    ship_package(spark)
+    lab = labels.select(F.col("id").alias("id"), F.col("component").alias("component"), F.col("size").alias("size"))
+    nn = nodes.select("id", *vec_cols).join(lab, "id")
+    big = nn.where(F.col("size") > 1)
+    ce = _component_edges(edges, labels)
+    schema = ("id bigint, inv_ii double, a_ii double, aa_ii double, a_row2 double, inv_rowsum double, "
+              "a_rowsum double" + "".join(f", a_{c} double, inv_{c} double" for c in vec_cols))
+
+    def fn(key, e_pdf, n_pdf):
+        return _operators_group(key, e_pdf, n_pdf, rho, vec_cols)
+
+    solved = ce.groupBy("component").cogroup(big.groupBy("component")).applyInPandas(fn, schema)
+    islands = nn.where(F.col("size") <= 1).select(
+        "id", F.lit(1.0).alias("inv_ii"), F.lit(0.0).alias("a_ii"), F.lit(0.0).alias("aa_ii"),
+        F.lit(0.0).alias("a_row2"), F.lit(1.0).alias("inv_rowsum"), F.lit(0.0).alias("a_rowsum"),
+        *[x for c in vec_cols for x in (F.lit(0.0).alias(f"a_{c}"), F.col(c).alias(f"inv_{c}"))])
+    return materialize(spark, solved.unionByName(islands), f"{name}-operators")

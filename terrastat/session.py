@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +75,27 @@ def materialize(spark: SparkSession, df, name: str):
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED_KEY = "spark.terrastat.pyfiles"
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in the Python workers (for Arrow batch functions).
+
+    The package is zipped once per session and added with ``addPyFile``, which
+    the driver serves to every executor; repeated calls do nothing.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None or spark.conf.get(_SHIPPED_KEY, "") == "1":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="terrastat-py-"), "terrastat.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    spark.conf.set(_SHIPPED_KEY, "1")
