@@ -51,7 +51,7 @@ def parse_number(c: Column) -> tuple[Column, Column]:
     s = F.regexp_replace(s, r"(€|m2)$", "")
     s = F.when(F.length(s) - F.length(F.regexp_replace(s, ",", "")) == 1, F.regexp_replace(s, ",", ".")) \
         .otherwise(s)
-    num = F.try_cast(s, "double")
+    num = s.try_cast("double")
     finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
     value = F.when(~missing & finite, num)
     unreadable = ~missing & num.isNull()

@@ -49,8 +49,11 @@ def pile_representatives(points: DataFrame, keep: int) -> DataFrame:
 
 
 def _extent(points: DataFrame):
+    """Count, full extent, and the central 98 % box (far outliers must not set the cell size)."""
     return points.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"),
-                      F.min("y").alias("y0"), F.max("y").alias("y1")).first()
+                      F.min("y").alias("y0"), F.max("y").alias("y1"),
+                      F.percentile_approx("x", [0.01, 0.99], 1000).alias("qx"),
+                      F.percentile_approx("y", [0.01, 0.99], 1000).alias("qy")).first()
 
 
 def _block_pairs(queries: DataFrame, cands: DataFrame, cs: float) -> DataFrame:
@@ -70,12 +73,42 @@ def _block_pairs(queries: DataFrame, cands: DataFrame, cs: float) -> DataFrame:
                         F.hypot(F.col("x") - F.col("x2"), F.col("y") - F.col("y2")).alias("d"))
 
 
+def _level_pairs(queries: DataFrame, cands: DataFrame, levels: list[int], c0: float) -> DataFrame:
+    """Like ``_block_pairs`` but each query uses the cell side c0·2^L of its own level L.
+
+    Candidates are replicated once per level in use (a handful), so all levels
+    run as one equi-join on (L, cx, cy).
+    """
+    side = F.lit(c0) * F.pow(F.lit(2.0), F.col("L"))
+    q = (queries.withColumn("_s", side)
+         .withColumn("_cx", F.floor(F.col("x") / F.col("_s"))).withColumn("_cy", F.floor(F.col("y") / F.col("_s")))
+         .withColumn("margin", F.col("_s") + F.least(
+             F.col("x") - F.col("_cx") * F.col("_s"), (F.col("_cx") + 1) * F.col("_s") - F.col("x"),
+             F.col("y") - F.col("_cy") * F.col("_s"), (F.col("_cy") + 1) * F.col("_s") - F.col("y")))
+         .withColumn("_dx", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+         .withColumn("_dy", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+         .select("id", "x", "y", "L", "margin", (F.col("_cx") + F.col("_dx")).alias("cx"),
+                 (F.col("_cy") + F.col("_dy")).alias("cy")))
+    k = (cands.withColumn("L", F.explode(F.array(*[F.lit(v) for v in levels])))
+         .withColumn("_s", side)
+         .select(F.col("id").alias("dst"), F.col("x").alias("x2"), F.col("y").alias("y2"), "L",
+                 F.floor(F.col("x") / F.col("_s")).alias("cx"), F.floor(F.col("y") / F.col("_s")).alias("cy")))
+    pairs = q.join(k, ["L", "cx", "cy"]).where(F.col("id") != F.col("dst"))
+    return pairs.select("id", "x", "y", "L", "margin", "dst",
+                        F.hypot(F.col("x") - F.col("x2"), F.col("y") - F.col("y2")).alias("d"))
+
+
 def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None = None,
               name: str = "knn") -> DataFrame:
     """Exactly min(k, n − 1) nearest other points per point: (src, dst, d, rank).
 
     ``points`` has columns id, x, y.  Order is by distance, then by smaller id;
     the point itself is excluded by id, so coincident points link at d = 0.
+
+    Every point starts at a grid level chosen from the density of its base
+    cell, so the points of a crowded zone search small cells and isolated
+    points large ones; unsettled points move one level up, and a level whose
+    cell spans the whole extent settles everyone.
     """
     pts = materialize(spark, points.select("id", "x", "y"), f"{name}-points")
     ext = _extent(pts)
@@ -84,37 +117,52 @@ def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None
     schema = "src bigint, dst bigint, d double, rank int"
     if kk <= 0:
         return spark.createDataFrame([], schema)
-    width, height = ext["x1"] - ext["x0"], ext["y1"] - ext["y0"]
-    span = max(width, height, 1.0)
+    span = max(ext["x1"] - ext["x0"], ext["y1"] - ext["y0"], 1.0)
     if cell is None:
-        area = max(width * height, span * 1.0)
-        cell = max(math.sqrt(area * kk / n), 1e-3)
+        cw = max(ext["qx"][1] - ext["qx"][0], 1.0)
+        ch = max(ext["qy"][1] - ext["qy"][0], 1.0)
+        cell = max(math.sqrt(cw * ch * kk / n), 1e-3)
+    top_level = max(0, math.ceil(math.log2(span / cell)))
     reps = materialize(spark, pile_representatives(pts, kk + 1), f"{name}-candidates")
-    pending = pts
+    # Level from the base cell's candidate count m: a 3 × 3 block at level L
+    # holds about 9·m·4^L candidates; aim for at least 2k of them.
+    c = F.lit(cell)
+    dens = reps.groupBy(F.floor(F.col("x") / c).alias("bx"), F.floor(F.col("y") / c).alias("by")) \
+        .agg(F.count(F.lit(1)).alias("m"))
+    lvl = F.ceil(F.log(4.0, F.lit(2.0 * kk) / (9.0 * F.col("m"))))
+    start = (pts.withColumn("bx", F.floor(F.col("x") / c)).withColumn("by", F.floor(F.col("y") / c))
+             .join(dens, ["bx", "by"], "left")
+             .withColumn("L", F.least(F.lit(top_level), F.coalesce(lvl, F.lit(1))).cast("int"))
+             .select("id", "x", "y", "L"))
+    pending = materialize(spark, start, f"{name}-start")
     settled = []
-    level = 0
+    rnd = 0
     while True:
-        cs = cell * (2 ** level)
-        final = cs >= span
-        pairs = _block_pairs(pending, reps, cs)
+        levels = sorted(r[0] for r in pending.select("L").distinct().collect())
+        if not levels:
+            break
+        pairs = _level_pairs(pending, reps, levels, cell)
         w = Window.partitionBy("id").orderBy("d", "dst")
         top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= kk)
         wa = Window.partitionBy("id")
         top = top.withColumn("_cnt", F.count(F.lit(1)).over(wa)).withColumn("_dk", F.max("d").over(wa))
-        ok = F.lit(True) if final else (F.col("_cnt") >= kk) & (F.col("_dk") < F.col("margin"))
-        top = materialize(spark, top.withColumn("_ok", ok), f"{name}-level{level}")
+        final = F.col("L") >= top_level
+        ok = final | ((F.col("_cnt") >= kk) & (F.col("_dk") < F.col("margin")))
+        top = materialize(spark, top.withColumn("_ok", ok), f"{name}-round{rnd}")
         settled.append(top.where("_ok").select(F.col("id").alias("src"), "dst", "d",
                                                F.col("rank").cast("int").alias("rank")))
-        if final:
-            break
-        done = top.where("_ok").select("id").distinct()
-        pending = materialize(spark, pending.join(done, "id", "left_anti"), f"{name}-pending{level}")
-        if pending.isEmpty():
-            break
-        level += 1
+        # Next level: one whose cell side reaches the k-th distance found so far
+        # (which settles the point), or three levels up when fewer than k were seen.
+        need = (top.where(~F.col("_ok")).groupBy("id")
+                .agg(F.first("L").alias("L0"), F.first("_cnt").alias("c"), F.first("_dk").alias("dk")))
+        jump = F.when(F.col("c") >= kk, F.greatest(F.col("L0") + 1, F.ceil(F.log2(F.col("dk") / F.lit(cell)))))
+        nxt = pending.join(top.where("_ok").select("id").distinct(), "id", "left_anti").join(need, "id", "left")
+        nxt = nxt.withColumn("L", F.least(F.lit(top_level), F.coalesce(jump, F.col("L") + 3)).cast("int"))
+        pending = materialize(spark, nxt.select("id", "x", "y", "L"), f"{name}-pending{rnd}")
+        rnd += 1
     out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
+    for s_ in settled[1:]:
+        out = out.unionByName(s_)
     return out
 
 
