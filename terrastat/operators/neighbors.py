@@ -38,13 +38,14 @@ def as_points(df: DataFrame, id_col: str = "id", x: str = "x", y: str = "y") ->
                    & ~F.isnan("x") & ~F.isnan("y")))
 
 
-def pile_representatives(points: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` smallest ids at every exact coordinate (all of them where fewer)."""
+def pile_representatives(points: DataFrame, keep: int, by: list[str] | None = None) -> DataFrame:
+    """The ``keep`` smallest ids at every exact coordinate (and group), all of them where fewer."""
+    by = by or []
     salt = F.pmod(F.xxhash64(F.col("id")), F.lit(PILE_SALTS))
-    w1 = Window.partitionBy("x", "y", "_s").orderBy("id")
+    w1 = Window.partitionBy("x", "y", *by, "_s").orderBy("id")
     first = (points.withColumn("_s", salt).withColumn("_r", F.row_number().over(w1))
              .where(F.col("_r") <= keep).drop("_r", "_s"))
-    w2 = Window.partitionBy("x", "y").orderBy("id")
+    w2 = Window.partitionBy("x", "y", *by).orderBy("id")
     return first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= keep).drop("_r")
 
 
@@ -73,7 +74,8 @@ def _block_pairs(queries: DataFrame, cands: DataFrame, cs: float) -> DataFrame:
                         F.hypot(F.col("x") - F.col("x2"), F.col("y") - F.col("y2")).alias("d"))
 
 
-def _level_pairs(queries: DataFrame, cands: DataFrame, levels: list[int], c0: float) -> DataFrame:
+def _level_pairs(queries: DataFrame, cands: DataFrame, levels: list[int], c0: float,
+                 exclude_self: bool = True, allowed: DataFrame | None = None) -> DataFrame:
     """Like ``_block_pairs`` but each query uses the cell side c0·2^L of its own level L.
 
     Candidates are replicated once per level in use (a handful), so all levels
@@ -88,18 +90,24 @@ def _level_pairs(queries: DataFrame, cands: DataFrame, levels: list[int], c0: fl
          .withColumn("_dx", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
          .withColumn("_dy", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
          .select("id", "x", "y", "L", "margin", (F.col("_cx") + F.col("_dx")).alias("cx"),
-                 (F.col("_cy") + F.col("_dy")).alias("cy")))
+                 (F.col("_cy") + F.col("_dy")).alias("cy"), *(["g"] if allowed is not None else [])))
     k = (cands.withColumn("L", F.explode(F.array(*[F.lit(v) for v in levels])))
          .withColumn("_s", side)
          .select(F.col("id").alias("dst"), F.col("x").alias("x2"), F.col("y").alias("y2"), "L",
-                 F.floor(F.col("x") / F.col("_s")).alias("cx"), F.floor(F.col("y") / F.col("_s")).alias("cy")))
-    pairs = q.join(k, ["L", "cx", "cy"]).where(F.col("id") != F.col("dst"))
+                 F.floor(F.col("x") / F.col("_s")).alias("cx"), F.floor(F.col("y") / F.col("_s")).alias("cy"),
+                 *([F.col("g").alias("g2")] if allowed is not None else [])))
+    pairs = q.join(k, ["L", "cx", "cy"])
+    if exclude_self:
+        pairs = pairs.where(F.col("id") != F.col("dst"))
+    if allowed is not None:
+        pairs = pairs.join(allowed.select("g", "g2"), ["g", "g2"], "left_semi")
     return pairs.select("id", "x", "y", "L", "margin", "dst",
                         F.hypot(F.col("x") - F.col("x2"), F.col("y") - F.col("y2")).alias("d"))
 
 
 def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None = None,
-              name: str = "knn") -> DataFrame:
+              name: str = "knn", candidates: DataFrame | None = None,
+              allowed: DataFrame | None = None) -> DataFrame:
     """Exactly min(k, n − 1) nearest other points per point: (src, dst, d, rank).
 
     ``points`` has columns id, x, y.  Order is by distance, then by smaller id;
@@ -109,11 +117,19 @@ def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None
     cell, so the points of a crowded zone search small cells and isolated
     points large ones; unsettled points move one level up, and a level whose
     cell spans the whole extent settles everyone.
+
+    ``candidates`` (id, x, y) searches another table (nothing is excluded as
+    self).  ``allowed`` restricts the links to pairs of groups: points and
+    candidates then carry a group column ``g`` and only (g, g2) pairs listed
+    in ``allowed`` count; the settling rule stays exact for any such filter.
     """
-    pts = materialize(spark, points.select("id", "x", "y"), f"{name}-points")
-    ext = _extent(pts)
-    n = ext["n"]
-    kk = min(k, n - 1)
+    gcols = ["g"] if allowed is not None else []
+    pts = materialize(spark, points.select("id", "x", "y", *gcols), f"{name}-points")
+    cand_src = pts if candidates is None else materialize(
+        spark, candidates.select("id", "x", "y", *gcols), f"{name}-cands")
+    ext = _extent(pts if candidates is None else pts.select("x", "y").unionByName(cand_src.select("x", "y")))
+    n_c = ext["n"] if candidates is None else cand_src.count()
+    kk = min(k, n_c - 1) if candidates is None else min(k, n_c)
     schema = "src bigint, dst bigint, d double, rank int"
     if kk <= 0:
         return spark.createDataFrame([], schema)
@@ -121,9 +137,9 @@ def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None
     if cell is None:
         cw = max(ext["qx"][1] - ext["qx"][0], 1.0)
         ch = max(ext["qy"][1] - ext["qy"][0], 1.0)
-        cell = max(math.sqrt(cw * ch * kk / n), 1e-3)
+        cell = max(math.sqrt(cw * ch * kk / n_c), 1e-3)
     top_level = max(0, math.ceil(math.log2(span / cell)))
-    reps = materialize(spark, pile_representatives(pts, kk + 1), f"{name}-candidates")
+    reps = materialize(spark, pile_representatives(cand_src, kk + 1, gcols), f"{name}-candidates")
     # Level from the base cell's candidate count m: a 3 × 3 block at level L
     # holds about 9·m·4^L candidates; aim for at least 2k of them.
     c = F.lit(cell)
@@ -133,7 +149,7 @@ def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None
     start = (pts.withColumn("bx", F.floor(F.col("x") / c)).withColumn("by", F.floor(F.col("y") / c))
              .join(dens, ["bx", "by"], "left")
              .withColumn("L", F.least(F.lit(top_level), F.coalesce(lvl, F.lit(1))).cast("int"))
-             .select("id", "x", "y", "L"))
+             .select("id", "x", "y", "L", *gcols))
     pending = materialize(spark, start, f"{name}-start")
     settled = []
     rnd = 0
@@ -141,7 +157,7 @@ def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None
         levels = sorted(r[0] for r in pending.select("L").distinct().collect())
         if not levels:
             break
-        pairs = _level_pairs(pending, reps, levels, cell)
+        pairs = _level_pairs(pending, reps, levels, cell, candidates is None, allowed)
         w = Window.partitionBy("id").orderBy("d", "dst")
         top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= kk)
         wa = Window.partitionBy("id")
@@ -158,7 +174,7 @@ def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None
         jump = F.when(F.col("c") >= kk, F.greatest(F.col("L0") + 1, F.ceil(F.log2(F.col("dk") / F.lit(cell)))))
         nxt = pending.join(top.where("_ok").select("id").distinct(), "id", "left_anti").join(need, "id", "left")
         nxt = nxt.withColumn("L", F.least(F.lit(top_level), F.coalesce(jump, F.col("L") + 3)).cast("int"))
-        pending = materialize(spark, nxt.select("id", "x", "y", "L"), f"{name}-pending{rnd}")
+        pending = materialize(spark, nxt.select("id", "x", "y", "L", *gcols), f"{name}-pending{rnd}")
         rnd += 1
     out = settled[0]
     for s_ in settled[1:]:
