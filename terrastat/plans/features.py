@@ -29,30 +29,34 @@ CATALOG_FEATURES = ["x", "y", "dx_km", "dy_km", "zone_area_km2", "zone_n", "zone
                     "property_type_std", "typology_bucket_std", "preservation_class_std", "condition_std",
                     "business_type", "parish_code", "zone_mean_log_price"]
 
-FILTERS = [
-    ("valid_point", valid_point(F.col("geom"))),
-    ("within_study_area", F.coalesce(F.col("coordinate_within_study_area"), F.lit(False))),
-    ("positive_price", F.coalesce(F.col("price_eur") > 0, F.lit(False))),
-    ("positive_area", F.coalesce(F.col("area_living_m2") > 0, F.lit(False))),
-    ("stored_zone", F.col("zone_id").isNotNull()),
-]
+
+def filters() -> list[tuple[str, object]]:
+    """The ordered row filters of the feature table."""
+    return [
+        ("valid_point", valid_point(F.col("geom"))),
+        ("within_study_area", F.coalesce(F.col("coordinate_within_study_area"), F.lit(False))),
+        ("positive_price", F.coalesce(F.col("price_eur") > 0, F.lit(False))),
+        ("positive_area", F.coalesce(F.col("area_living_m2") > 0, F.lit(False))),
+        ("stored_zone", F.col("zone_id").isNotNull()),
+    ]
 
 
 def filter_audit(listings: DataFrame) -> DataFrame:
     """Rows lost at each ordered filter: (step, filter, removed)."""
     first_fail = F.lit(None).cast("string")
-    for name, cond in reversed(FILTERS):
+    steps = filters()
+    for name, cond in reversed(steps):
         first_fail = F.when(~cond, F.lit(name)).otherwise(first_fail)
     c = listings.groupBy(first_fail.alias("filter")).agg(F.count(F.lit(1)).alias("removed")).collect()
     got = {r["filter"]: r["removed"] for r in c}
     spark = listings.sparkSession
-    return spark.createDataFrame([(i + 1, n, int(got.get(n, 0))) for i, (n, _) in enumerate(FILTERS)],
+    return spark.createDataFrame([(i + 1, n, int(got.get(n, 0))) for i, (n, _) in enumerate(steps)],
                                  "step int, filter string, removed bigint")
 
 
 def kept_listings(listings: DataFrame) -> DataFrame:
     cond = F.lit(True)
-    for _, c in FILTERS:
+    for _, c in filters():
         cond = cond & c
     return listings.where(cond)
 
