@@ -1,4 +1,4 @@
-"""Feed merge, ridge leave-one-out, shortest road paths, Moran's I and LISA against brute force."""
+"""Feed merge, ridge leave-one-out, shortest road paths, Moran's I, LISA and local regression against brute force."""
 
 import heapq
 import math
@@ -150,3 +150,26 @@ def test_moran_and_local_moran_match_numpy(spark):
     for i in range(n):
         assert loc[i]["local_i"] == pytest.approx((n - 1) * z[i] * lag[i] / (z @ z), rel=1e-9, abs=1e-12)
         assert 0 < loc[i]["p_sim"] <= 0.5 + 1e-9
+
+
+def test_local_regression_matches_weighted_least_squares(spark):
+    from terrastat.plans.local_regression import TERMS, local_estimates
+    rng = np.random.default_rng(9)
+    n, h = 120, 20
+    xy = rng.uniform(0, 1000, size=(n, 2))
+    la, dx, dy = rng.normal(size=n), rng.normal(size=n), rng.normal(size=n)
+    t = 1.0 + 0.5 * la + 0.1 * dx + rng.normal(scale=0.2, size=n)
+    rows = [(i, float(xy[i, 0]), float(xy[i, 1]), float(t[i]), float(la[i]), float(dx[i]), float(dy[i]))
+            for i in range(n)]
+    fr = spark.createDataFrame(rows, "fid bigint, x double, y double, target double, log_area double, "
+                                     "dx_km double, dy_km double")
+    got = {(r["fid"], r["term"]): r["estimate"] for r in local_estimates(spark, fr, h, "t-gwr").collect()}
+    X = np.column_stack([np.ones(n), la, dx, dy])
+    for i in [0, 17, 64, 119]:
+        d = np.hypot(*(xy - xy[i]).T)
+        order = np.lexsort((np.arange(n), d))
+        dh = d[order[h - 1]]
+        w = np.where(d < dh, (1 - (d / dh) ** 2) ** 2, 0.0)
+        b = np.linalg.solve(X.T @ (w[:, None] * X), X.T @ (w * t))
+        for term, v in zip(TERMS, b):
+            assert got[(i, term)] == pytest.approx(v, rel=1e-8, abs=1e-10)
