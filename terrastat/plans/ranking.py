@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.stats import pct
 from ..operators.listings import valid_listings
 from ..sources.tables import Layers
+from .aggregates import category_mix_of
 from .prepare import PRICE_TARGETS
 
 
@@ -138,3 +139,43 @@ def top_quintile_profile_of(listings: DataFrame, min_n: int = 3, q: float = 0.8,
 
 def top_quintile_profile(spark: SparkSession, folder: str) -> DataFrame:
     return top_quintile_profile_of(Layers(spark, folder).listings)
+
+
+def candidate_diagnostics_of(listings: DataFrame, min_n: int = 3, q: float = 0.8) -> DataFrame:
+    """Robustness and heterogeneity of each high-value zone candidate.
+
+    Robust in logs: the zone's mean log unit price is still at or above the
+    q-quantile of zone mean log unit prices.  Robust without outliers: its
+    median unit price after dropping the zone's own Tukey-fence outliers is
+    still at or above the q-quantile of zone medians.  Heterogeneous when the
+    dominant typology share is below 0.70, the area IQR/median exceeds 0.50,
+    or the unit-price IQR/median exceeds 0.40.
+    """
+    cand = high_value_candidates_of(listings, min_n, q)
+    v = valid_listings(listings).where(F.col("zone_id").isNotNull())
+    g = v.groupBy("zone_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(F.log("u")).alias("mean_log_unit_price"),
+        F.percentile("u", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_uq"),
+        F.percentile("area_living_m2", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_aq"))
+    g = g.where(F.col("_n") >= min_n)
+    iqr = F.col("_uq")[2] - F.col("_uq")[0]
+    fences = g.select("zone_id", (F.col("_uq")[0] - 1.5 * iqr).alias("_lo"), (F.col("_uq")[2] + 1.5 * iqr).alias("_hi"))
+    trimmed = (v.join(fences, "zone_id")
+               .where((F.col("_hi") <= F.col("_lo")) | F.col("u").between(F.col("_lo"), F.col("_hi")))
+               .groupBy("zone_id").agg(pct("u", 0.5).alias("median_wo_outliers")))
+    z = g.join(trimmed, "zone_id", "left")
+    th = z.agg(pct("mean_log_unit_price", q).alias("q_log"), pct("median_wo_outliers", q).alias("q_trim")).first()
+    mix = category_mix_of(listings).select("zone_id", "dominant_share")
+    out = cand.join(z, "zone_id", "left").join(mix, "zone_id", "left")
+    area_spread = (F.col("_aq")[2] - F.col("_aq")[0]) / F.col("_aq")[1]
+    unit_spread = iqr / F.col("_uq")[1]
+    return out.select(
+        "zone_id", "n", "median_unit_price", "reason", "position",
+        (F.col("mean_log_unit_price") >= F.lit(th["q_log"])).alias("robust_log"),
+        (F.col("median_wo_outliers") >= F.lit(th["q_trim"])).alias("robust_without_outliers"),
+        "dominant_share", area_spread.alias("area_iqr_ratio"), unit_spread.alias("unit_price_iqr_ratio"),
+        ((F.col("dominant_share") < 0.70) | (area_spread > 0.50) | (unit_spread > 0.40)).alias("heterogeneous"))
+
+
+def candidate_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    return candidate_diagnostics_of(Layers(spark, folder).listings)
