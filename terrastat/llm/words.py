@@ -18,6 +18,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Every ASCII character but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def _symbols() -> np.ndarray:
@@ -88,10 +90,13 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the index of the first word of each text (one more entry than texts)."""
+def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the index of the first word of each text (one more entry than texts).
+
+    ``apart`` tells of each byte whether it separates words.
+    """
     solid = np.zeros(len(data) + 2, np.int8)
-    solid[1:-1] = ~_SPACE[data]
+    solid[1:-1] = ~apart[data]
     edge = np.diff(solid)
     if len(offsets) > 2:  # a text's end ends a word
         inner = offsets[1:-1]
@@ -104,9 +109,9 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of the first word of each text."""
-    starts, ends, first = words(data, offsets)
+    starts, ends, first = words(data, offsets, apart)
     return stretch_hashes(prefix_hashes(data), starts, ends), first
 
 
