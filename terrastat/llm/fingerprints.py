@@ -14,7 +14,6 @@ of fewer than five words is one shingle. Equal texts have equal fingerprints.
 
 from __future__ import annotations
 
-import json
 import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +27,13 @@ BINS = 128
 _SHIFT = 57  # leaves the leading bits that number the bins
 
 
-def _orders() -> Column:
-    """For each bin, all bins in an order of its own."""
-    rows = [sorted(range(BINS), key=lambda b, i=i: zlib.crc32(f"{i} {b}".encode())) for i in range(BINS)]
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<int>>")
+def _places() -> Column:
+    """For each bin, the place of every bin in an order of its own, times ``BINS``, plus that bin."""
+    rows = []
+    for i in range(BINS):
+        order = sorted(range(BINS), key=lambda b, i=i: zlib.crc32(f"{i} {b}".encode()))
+        rows.append([order.index(b) * BINS + b for b in range(BINS)])
+    return F.expr("array(" + ", ".join(f"array({', '.join(map(str, row))})" for row in rows) + ")")
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -50,24 +52,31 @@ def shingle_hashes(text: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """The packed bins of a text as two hexadecimal digits each."""
+    last = [(b << _SHIFT) + (1 << _SHIFT) - 1 for b in range(-BINS // 2, BINS // 2)]  # stands for "no shingle" in each bin
+    digits = F.expr("array(" + ", ".join(f"'{i:02x}'" for i in range(256)) + ")")
+
+    def empty(x: Column) -> Column:
+        return x.bitwiseAND(F.lit((1 << _SHIFT) - 1)) == (1 << _SHIFT) - 1
 
     def least(h: Column) -> Column:
         return F.filter(h, lambda x, i: (i == 0) | (F.shiftright(x, _SHIFT) != F.shiftright(F.get(h, i - 1), _SHIFT)))
 
     def packed(found: Column) -> Column:
-        filled = found["bins"]
+        values, filled = found["values"], found["filled"]
 
-        def value(order: Column, b: Column) -> Column:
-            own = F.when(F.array_contains(filled, b), b).otherwise(F.get(F.array_intersect(order, filled), 0))
-            low = F.get(found["least"], (F.array_position(filled, own) - 1).cast("int")).bitwiseAND(255)
-            return F.lpad(F.lower(F.hex(low)), 2, "0")
+        def digit(x: Column, b: Column) -> Column:
+            places = F.get(_places(), b)
+            donor = F.array_min(F.transform(filled, lambda f: F.get(places, f))) % BINS
+            other = F.get(values, donor)
+            return F.get(digits, F.when(empty(x), other).otherwise(x).bitwiseAND(F.lit(255)).cast("int"))
 
-        return F.when(F.size(filled) == 0, "").otherwise(F.array_join(F.transform(_orders(), value), ""))
+        return F.when(F.size(filled) == 0, "").otherwise(F.array_join(F.transform(values, digit), ""))
 
-    values = F.transform(F.array(F.sort_array(shingle_hashes(text))), least)
-    numbered = F.transform(values, lambda v: F.struct(v.alias("least"), F.transform(
-        v, lambda x: F.shiftrightunsigned(x, _SHIFT).cast("int")).alias("bins")))
-    return F.get(F.transform(numbered, packed), 0)
+    ends = F.expr("array(" + ", ".join(f"{x}L" for x in last) + ")")
+    values = F.transform(F.array(F.sort_array(F.concat(shingle_hashes(text), ends))), least)
+    marked = F.transform(values, lambda v: F.struct(v.alias("values"), F.transform(
+        F.filter(v, lambda x: ~empty(x)), lambda x: (F.shiftright(x, _SHIFT) + BINS // 2).cast("int")).alias("filled")))
+    return F.get(F.transform(marked, packed), 0)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -15,7 +15,6 @@ have equal spans.
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +88,7 @@ def random_spans(text: Column, ratios: list[float], margin: float) -> Column:
     """Spans of long tokens that the model of secrets explains better by ``margin``."""
     if not ratios:
         return F.array().cast(SPANS)
-    table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
+    table = F.expr(f"array({', '.join(f'{x}D' for x in ratios)})")
 
     def ratio(token: Column) -> Column:
         codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
