@@ -162,6 +162,17 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """One document of each component stays, the one with the smallest id; of rows equal in id and text one stays."""
+    key, text = options.get("doc_id", "doc_id"), options.get("text", "text")
+    found = materialize(docs.sparkSession, link_documents(docs, **options), "components")
+    later = found.where("component_id <> doc_id").select("doc_id").distinct().withColumnRenamed("doc_id", "_id")
+    twice = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("_id"))
+    same = F.col(f"`{key}`").eqNullSafe(F.col("_id"))
+    first = docs.join(later, same, "left_anti")
+    return first.join(twice, same, "left_anti").unionByName(first.join(twice, same, "left_semi").dropDuplicates([key, text]))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return link_documents(read_table(spark, folder, "documents"))

@@ -252,7 +252,11 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str, si
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def word_vocabulary() -> str:
+    """The public word-piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens of the public word-piece vocabulary in ``$TOKENIZER_DIR``."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark, read_table(spark, folder, "documents").select("doc_id", "text"), file)
+    """All documents packed into sequences of 2048 tokens."""
+    return pack_documents(spark, read_table(spark, folder, "documents").select("doc_id", "text"), word_vocabulary())
