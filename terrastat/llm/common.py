@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and send whole texts to the workers in batches of 1,000 rows unless the session says otherwise."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_ROWS) == "10000":  # Spark's own default, meant for narrow rows
+        spark.conf.set(_BATCH_ROWS, "1000")
+
 
 def fold(doc_id: str | Column, folds: int = 5) -> Column:
     """The document's fold: CRC-32 of its id as text, modulo ``folds`` (a null id counts as an empty text)."""

@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ..session import materialize, ship_package
+from ..session import materialize
 from ..sources.tables import read_table
+from .common import prepare_workers
 from .words import PUNCTUATION, chain, slices, word_hashes
 
 SHINGLE = 5
@@ -133,7 +134,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
                item_text: str = "text", least: float = 0.75, block_items: int = 5_000) -> DataFrame:
     """(doc_id, item_id, similarity, first_word) for every document that contains a benchmark item."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     wanted = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
     kinds = rows.schema["doc_id"].dataType.simpleString(), wanted.schema["item_id"].dataType.simpleString()

@@ -29,9 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ..session import ship_package
 from ..sources.tables import read_table
-from .common import with_struct
+from .common import prepare_workers, with_struct
 
 #: Elements whose content is never text.
 _RAW = ("script", "style", "noscript", "template", "textarea", "svg", "iframe", "select")
@@ -250,7 +249,7 @@ def labelled_layouts(texts: list[str], n: int = 500, seed: int = 5) -> list[tupl
 
 def extract_main_text(pages: DataFrame, model: BlockField, source: str = "html") -> DataFrame:
     """Add ``text`` (blocks of the main text, one a line) and ``n_chars`` to each page."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def extract(values: pa.Array) -> pa.Array:
         texts = [model.main_text(v.as_py() or "") for v in values]

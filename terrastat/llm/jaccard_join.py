@@ -9,10 +9,11 @@ keeps of each cell the XOR of its hashes. A differing element changes one cell,
 the number of differing cells is a lower bound of the symmetric difference, and at
 least one of d + 1 cells must be equal: documents that share a cell's value are
 candidates (pigeonhole), and no others need be looked at. Sets that would have
-more than ``MOST_CELLS`` cells are compared by the first ``MOST_CELLS`` of them;
-each is equal with a probability of about 0.35 even at the least similarity, so
-that a link has a chance under one in a million to be overlooked. Every candidate
-pair is verified on the exact sets.
+more than ``MOST_CELLS`` cells are compared by those of the first ``MOST_CELLS``
+that hold several shingles; each is equal with a probability of about 0.29 even at
+the least similarity. Three equal ones make a candidate, so that a link has a
+chance under one in a million to be overlooked. Every candidate pair is verified on
+the exact sets.
 
 Equal sets are one class with one representative. Within a cell value the first
 representative is compared with the others, and what that links becomes one
@@ -35,12 +36,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ..operators.components import connected_components
-from ..session import materialize, ship_package
+from ..session import materialize
 from ..sources.tables import read_table
+from .common import prepare_workers
 from .words import chain, mix, slices, word_hashes
 
 SHINGLE = 5
-MOST_CELLS = 40
+MOST_CELLS = 60
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -69,8 +71,10 @@ def sketch_keys(shingles: np.ndarray, level: int, least: float) -> np.ndarray:
     if not len(cell):
         return np.zeros(0, np.uint64)
     begin = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-    parity = np.bitwise_xor.reduceat(shingles[:len(cell)], begin)
-    return mix(parity + mix(cell[begin] + np.uint64(1 + (level << 8))))
+    keys = mix(np.bitwise_xor.reduceat(shingles[:len(cell)], begin) + mix(cell[begin]))
+    if cells > MOST_CELLS:  # a single shingle is the likeliest to be one that unlike documents share
+        keys = keys[np.diff(np.append(begin, len(cell))) > 1]
+    return (keys & ~np.uint64(255)) | np.uint64(2 * min(level, 127) + (cells <= MOST_CELLS))
 
 
 def _sketches(docs: DataFrame, least: float) -> DataFrame:
@@ -123,41 +127,48 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
 
 
 def _agreeing(pairs: DataFrame) -> DataFrame:
-    """Candidates once each: pairs of sets with all their cells need one equal cell, others two."""
-    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"), F.max("few").alias("few")).where(
-        F.col("few") | (F.col("n") > 1)).select("src", "dst")
+    """Candidates once each: in sketches of all cells one equal cell is enough, in others it takes three."""
+    sketch = F.col("key").bitwiseAND(F.lit(255))
+    return pairs.groupBy("src", "dst", sketch.alias("sketch")).agg(F.count(F.lit(1)).alias("n")).where(
+        (F.col("sketch") % 2 == 1) | (F.col("n") > 2)).select("src", "dst").distinct()
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """(doc_id, component) of every linked document."""
+    spark = links.sparkSession
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    found = connected_components(spark, nodes, links, name="near")
+    return materialize(spark, found.select(F.col("id").alias("doc_id"), "component"), "near")
 
 
 def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; the component is its smallest reachable id."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketched = materialize(spark, _sketches(docs, least), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     real = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = materialize(spark, real.groupBy(*same).agg(F.min(F.struct("doc_id", "keys")).alias("first"))
                           .select(*same, "first.*"), "classes")
-    few = F.col("n_shingles") * ((1 - least) / least) + 2 < MOST_CELLS  # its sketches have all cells
-    keyed = classes.select(F.explode("keys").alias("key"), "doc_id", few.alias("few"))
+    keyed = classes.select(F.explode("keys").alias("key"), "doc_id")
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("src"), F.count(F.lit(1)).alias("n")).where("n > 1")
     keyed = materialize(spark, keyed.join(shared.select("key", "src"), "key"), "cells")
-    stars = _agreeing(keyed.where("doc_id <> src").select("src", F.col("doc_id").alias("dst"), "few"))
+    stars = _agreeing(keyed.where("doc_id <> src").select("key", "src", F.col("doc_id").alias("dst")))
     links = materialize(spark, _verified(stars, docs, least), "links")
-    nodes = classes.select(F.col("doc_id").alias("id"))
-    found = materialize(spark, connected_components(spark, nodes, links, name="near").select("id", "component"), "near")
+    found = _components(links)
 
-    labelled = keyed.join(found.withColumnRenamed("id", "doc_id"), "doc_id")
+    labelled = keyed.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = labelled.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     labelled = labelled.join(apart.select("key"), "key", "left_semi")
-    left = labelled.where("doc_id <> src").select("key", "few", F.col("doc_id").alias("src"), F.col("component").alias("c"))
+    left = labelled.where("doc_id <> src").select("key", F.col("doc_id").alias("src"), F.col("component").alias("c"))
     right = left.select("key", F.col("src").alias("dst"), F.col("c").alias("d"))
-    rest = _agreeing(left.join(right, "key").where("c < d").select("src", "dst", "few"))
+    rest = _agreeing(left.join(right, "key").where("c < d").select("key", "src", "dst"))
     more = materialize(spark, _verified(rest, docs, least), "links")
     if more.limit(1).count():
-        found = materialize(spark, connected_components(spark, nodes, links.unionByName(more), name="near"), "near")
+        found = _components(links.unionByName(more))
 
-    member = classes.join(found.select(F.col("id").alias("doc_id"), "component"), "doc_id").select(*same, "component")
+    member = classes.join(found, "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("component"))
     return sketched.select("doc_id", *same).join(member, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

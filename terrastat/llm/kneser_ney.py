@@ -33,13 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ..session import materialize, scratch_path, ship_package
+from ..session import materialize, scratch_path
 from ..sources.tables import read_table
-from .common import fold, with_struct
+from .common import fold, prepare_workers, with_struct
 from .words import mix, slices, word_hashes
 
 END = np.uint64(0x5BD1E995CC9E2D51)
-HELD_PAIRS = 3_000_000
+HELD_PAIRS = 1_500_000
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +190,7 @@ class WordModel:
 def fit_word_model(docs: DataFrame, text: str = "text") -> WordModel:
     """Count the model over all given documents."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     place = urlparse(scratch_path(spark, "word-model"))
     if place.scheme not in ("", "file"):
         raise ValueError("the word model needs a checkpoint folder that workers see as a file system")
@@ -237,7 +237,7 @@ def fit_word_model(docs: DataFrame, text: str = "text") -> WordModel:
 
 def score_texts(docs: DataFrame, model: WordModel, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` (smoothed word frequencies) and ``score`` (log10 probability)."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     names = ["n_tokens", "n_known", "base_score", "score"]
     least = model.n_tokens + 0.5 * (model.n_words + 1)
 

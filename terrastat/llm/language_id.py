@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ..session import ship_package
 from ..sources.tables import read_table
-from .common import fold, with_struct
+from .common import fold, prepare_workers, with_struct
 
 CELLS = 1 << 13
 UNKNOWN = "und"
@@ -126,7 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A text is rejected if its best similarity is below ``tolerance`` times the
     least that any training text of about its length or more had.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def predict(texts: pa.Array) -> pa.Array:
         names, scores, rejected = [], [], []

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.window import Window
 
-from ..session import materialize, ship_package
+from ..session import materialize
 from ..sources.tables import read_table
-from .common import with_struct
+from .common import prepare_workers, with_struct
 from .words import prefix_hashes, slices, stretch_hashes, words
 
 MAX_CACHED_WORDS = 600_000
@@ -54,7 +54,8 @@ class WordTokenizer:
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         if len(self.keys) + len(keys) > MAX_CACHED_WORDS:
             self._clear()
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = [x.ids for i in range(0, len(texts), 2000)  # encodings take far more memory than their ids
+                   for x in self.tokenizer.encode_batch_fast(texts[i:i + 2000], add_special_tokens=False)]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         starts = len(self.ids) + np.cumsum(counts) - counts
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in encoded for i in x), np.uint32, counts.sum())])
@@ -87,7 +88,7 @@ class WordTokenizer:
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0, text: str = "text",
                  doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every document, cut only where it exceeds ``size`` tokens."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -222,7 +223,7 @@ def pack_sequences(spark: SparkSession, pieces: DataFrame, size: int = 2048) ->
     Pieces are numbered within (length, salt), and the salts' counts shift the
     numbers, so that a length that most pieces share is no single task.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = materialize(spark, pieces.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"),
                                                                   F.lit(salts))), "pieces")

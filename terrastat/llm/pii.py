@@ -30,8 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ..session import materialize, ship_package
+from ..session import materialize
 from ..sources.tables import read_table
+from .common import prepare_workers
 from .words import PUNCTUATION, slices, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term", "name")
@@ -45,6 +46,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
+#: Every text with an entity matches; only such texts are sent to Python.
+_LIKELY = r"@|[0-9][ ().0-9-]{6}"
 _REACH = 6  # terms on either side of a mention
 
 
@@ -100,7 +103,7 @@ _BESIDE = "array<struct<entity:bigint,term:bigint,context:bigint,first:int,start
 
 def _entities(texts: pa.Array) -> pa.Array:
     """Entities of each text, and the terms beside them."""
-    rows, beside, words, blanks = [], [], [], []
+    rows, beside, words = [], [], []
     for value in texts:
         text = value.as_py() or ""
         spans = entity_spans(text)
@@ -113,7 +116,6 @@ def _entities(texts: pa.Array) -> pa.Array:
                 own.append((len(words), first, a, b))
                 first = 0
                 words += [re.sub(r"[^0-9A-Za-z]", "", text[s:e]) + KINDS[rank], text[a:b], around]
-        blanks.append(text.count(" ") + 1)
         rows.append([{"start": s, "rank": r, "end": e} for s, r, e in spans])
         beside.append(own)
     hashed = _hashes(words)
@@ -122,8 +124,7 @@ def _entities(texts: pa.Array) -> pa.Array:
     span = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "rank", "end")]))
     near = pa.list_(pa.struct([*((n, pa.int64()) for n in ("entity", "term", "context")),
                                *((n, pa.int32()) for n in ("first", "start", "end"))]))
-    return pa.StructArray.from_arrays([pa.array(rows, span), pa.array(found, near), pa.array(blanks, pa.int64())],
-                                      ["base", "beside", "blanks"])
+    return pa.StructArray.from_arrays([pa.array(rows, span), pa.array(found, near)], ["base", "beside"])
 
 
 def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -164,7 +165,8 @@ def _disclosing(found: DataFrame, docs: DataFrame, text: str, min_contexts: int,
         F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
     mentions = beside.groupBy("entity").agg(F.sum("first").alias("n_entity"))
     counts = term_counts(docs, text)
-    total = F.lit(float(found.agg(F.sum("blanks")).first()[0] or 1))
+    blanks = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit(""))) + 1
+    total = F.lit(float(docs.select(F.sum(blanks)).first()[0] or 1))
     pairs = pairs.where(F.col("contexts") >= min_contexts).join(mentions, "entity").join(counts, "term")
     information = F.log2(total / F.col("n_entity"))
     disclosure = F.log2(total * F.col("n_both") / (F.col("n") * F.col("n_entity"))) / information
@@ -180,16 +182,20 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
     Both are arrays of (start, rank, end), where rank is the index in ``KINDS``.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("base", "all")]
-    entities = arrow_udf(_entities, f"base {SPANS}, beside {_BESIDE}, blanks bigint")
-    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), entities(F.col(f"`{text}`")).alias("f"))
+    entities = arrow_udf(_entities, f"base {SPANS}, beside {_BESIDE}")
+    likely = F.coalesce(F.regexp_like(F.col(f"`{text}`"), F.lit(_LIKELY)), F.lit(False))
+    found = docs.where(likely).select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
+                                      entities(F.col(f"`{text}`")).alias("f"))
     found = materialize(spark, found.select("row", "f.*", F.monotonically_increasing_id().alias("at")), "entities")
+    none = F.array().cast(SPANS)
+    others = docs.where(~likely).select(*[F.col(f"`{c}`") for c in keep], none.alias("base"), none.alias("all"))
     pairs = materialize(spark, _disclosing(found, docs, text, min_contexts, general, remove), "disclosing")
     terms = found.select("at", F.explode("beside").alias("b")).select("at", "b.*").join(pairs, ["entity", "term"])
     terms = terms.groupBy("at").agg(F.collect_set(F.struct("start", "rank", "end")).alias("more"))
     both = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS))))
-    return found.join(terms, "at", "left").select("row.*", "base", both.alias("all"))
+    return found.join(terms, "at", "left").select("row.*", "base", both.alias("all")).unionByName(others)
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -38,16 +38,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ..session import materialize, scratch_path, ship_package
+from ..session import materialize, scratch_path
 from ..sources.tables import read_table
-from .common import with_struct
+from .common import prepare_workers, with_struct
 from .words import prefix_hashes, slices, stretch_hashes
 
 LENGTH = 50
 CORE = 24
 _SIDE = LENGTH - CORE  # bytes that a string can have before or behind its anchor
-_SLICE = 2 << 20
-_HELD = 2_000_000
+_HELD = 1_000_000
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -102,7 +101,7 @@ def _anchor_sets(docs: DataFrame, shards: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n, row = [], 0, 0
         for batch in batches:
-            for lo, _, data, offsets in slices(batch.column(0), _SLICE):
+            for lo, _, data, offsets in slices(batch.column(0)):
                 at, hashes = anchors(data, offsets)
                 held.append((hashes, row + lo + np.searchsorted(offsets, at, "right")))
                 n += len(at)
@@ -248,7 +247,7 @@ def _suffix_runs(docs: DataFrame, folder: str, shards: int) -> DataFrame:
         held, n = [], 0
         for batch in batches:
             ids, rows = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for lo, _, data, offsets in slices(batch.column(2), _SLICE):
+            for lo, _, data, offsets in slices(batch.column(2)):
                 at, hashes = anchors(data, offsets)
                 keep = _is_repeated(folder, hashes, shards)
                 at, hashes = at[keep], hashes[keep]
@@ -306,7 +305,7 @@ def _merged(table: pa.Table) -> pa.Table:
 def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(row, removed): per document that loses text, its stretches as (start, end); ``row`` is ``row_key``."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     place = urlparse(scratch_path(spark, "anchors"))
     if place.scheme not in ("", "file"):
         raise ValueError("suffix sorting needs a checkpoint folder that workers see as a file system")
