@@ -78,31 +78,36 @@ def sketch_keys(shingles: np.ndarray, level: int, least: float) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, least: float) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, keys): the set's size and hashes, and its cells in both size bands."""
+    """(doc_id, n_shingles, set_a, set_b, keys, band, below, within): the set's size and hashes, its cells in the
+    sketches of the size band below its own and of its own, and how many each has."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, mixed, keys = [], [], [], []
+            sizes, sums, mixed, keys, bands = [], [], [], [], []
             for s in shingle_sets(batch.column(1)):
                 sizes.append(len(s))
                 sums.append(int(s.sum(dtype=np.uint64)))
                 mixed.append(int(np.bitwise_xor.reduce(mix(s), initial=0)))
                 if len(s):
                     band = size_band(len(s), least)
-                    own = [sketch_keys(s, x, least) for x in (band - 1, band) if x >= 0]
-                    keys.append(np.unique(np.concatenate(own)).view(np.int64))
+                    below, within = (sketch_keys(s, x, least) if x >= 0 else np.zeros(0, np.uint64) for x in (band - 1, band))
+                    keys.append(np.concatenate([below, within]).view(np.int64))
+                    bands.append((band, len(below), len(within)))
                 else:
                     keys.append(np.zeros(0, np.int64))
+                    bands.append((0, 0, 0))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             values = np.concatenate([*keys, np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
                  pa.array(np.array(mixed, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                 *(pa.array([b[i] for b in bands], pa.int32()) for i in range(3))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "keys", "band", "below", "within"])
 
-    return docs.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_a long, set_b long, keys array<long>")
+    return docs.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_a long, set_b long, keys array<long>, "
+                           "band int, below int, within int")
 
 
 def _packed_set(texts: pa.Array) -> pa.Array:
@@ -126,11 +131,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return both.where(F.col("n") * 100 >= F.lit(round(least * 100)) * (F.col("total") - F.col("n"))).select("src", "dst")
 
 
-def _agreeing(pairs: DataFrame) -> DataFrame:
-    """Candidates once each: in sketches of all cells one equal cell is enough, in others it takes three."""
+def _agreeing(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Candidates once each: sets of similar size whose sketches differ in no more cells than the sets may differ.
+
+    Sketches that do not have all cells need three equal ones instead.
+    """
     sketch = F.col("key").bitwiseAND(F.lit(255))
-    return pairs.groupBy("src", "dst", sketch.alias("sketch")).agg(F.count(F.lit(1)).alias("n")).where(
-        (F.col("sketch") % 2 == 1) | (F.col("n") > 2)).select("src", "dst").distinct()
+    pairs = pairs.groupBy("src", "dst", sketch.alias("sketch")).agg(F.count(F.lit(1)).alias("n"))
+    for end in ("src", "dst"):
+        cells = F.when(F.shiftright("sketch", 1) == F.col("band"), F.col("within")).otherwise(F.col("below"))
+        pairs = pairs.join(classes.select(F.col("doc_id").alias(end), "n_shingles", "band", "below", "within"), end).select(
+            *pairs.columns, F.col("n_shingles").alias(f"size_{end}"), cells.alias(f"cells_{end}"))
+    apart = F.greatest("cells_src", "cells_dst") - F.col("n")
+    most = (F.col("size_src") + F.col("size_dst")) * ((1 - least) / (1 + least)) + 1e-6
+    similar = F.least("size_src", "size_dst") >= F.greatest("size_src", "size_dst") * least - 1e-6
+    few = F.col("sketch") % 2 == 0
+    return pairs.where(similar & ((few & (F.col("n") > 2)) | (~few & (apart <= most)))).select("src", "dst").distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -149,12 +165,12 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
     sketched = materialize(spark, _sketches(docs, least), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     real = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    classes = materialize(spark, real.groupBy(*same).agg(F.min(F.struct("doc_id", "keys")).alias("first"))
+    classes = materialize(spark, real.groupBy(*same).agg(F.min(F.struct("doc_id", "keys", "band", "below", "within")).alias("first"))
                           .select(*same, "first.*"), "classes")
     keyed = classes.select(F.explode("keys").alias("key"), "doc_id")
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("src"), F.count(F.lit(1)).alias("n")).where("n > 1")
     keyed = materialize(spark, keyed.join(shared.select("key", "src"), "key"), "cells")
-    stars = _agreeing(keyed.where("doc_id <> src").select("key", "src", F.col("doc_id").alias("dst")))
+    stars = _agreeing(keyed.where("doc_id <> src").select("key", "src", F.col("doc_id").alias("dst")), classes, least)
     links = materialize(spark, _verified(stars, docs, least), "links")
     found = _components(links)
 
@@ -163,7 +179,7 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
     labelled = labelled.join(apart.select("key"), "key", "left_semi")
     left = labelled.where("doc_id <> src").select("key", F.col("doc_id").alias("src"), F.col("component").alias("c"))
     right = left.select("key", F.col("src").alias("dst"), F.col("c").alias("d"))
-    rest = _agreeing(left.join(right, "key").where("c < d").select("key", "src", "dst"))
+    rest = _agreeing(left.join(right, "key").where("c < d").select("key", "src", "dst"), classes, least)
     more = materialize(spark, _verified(rest, docs, least), "links")
     if more.limit(1).count():
         found = _components(links.unionByName(more))
