@@ -172,7 +172,8 @@ def knn_edges(spark: SparkSession, points: DataFrame, k: int, cell: float | None
         need = (top.where(~F.col("_ok")).groupBy("id")
                 .agg(F.first("L").alias("L0"), F.first("_cnt").alias("c"), F.first("_dk").alias("dk")))
         jump = F.when(F.col("c") >= kk, F.greatest(F.col("L0") + 1, F.ceil(F.log2(F.col("dk") / F.lit(cell)))))
-        nxt = pending.join(top.where("_ok").select("id").distinct(), "id", "left_anti").join(need, "id", "left")
+        # A point searched at the top level has seen every candidate, even if none is allowed.
+        nxt = pending.where(F.col("L") < top_level).join(top.where("_ok").select("id").distinct(), "id", "left_anti").join(need, "id", "left")
         nxt = nxt.withColumn("L", F.least(F.lit(top_level), F.coalesce(jump, F.col("L") + 3)).cast("int"))
         pending = materialize(spark, nxt.select("id", "x", "y", "L", *gcols), f"{name}-pending{rnd}")
         rnd += 1
