@@ -31,7 +31,7 @@ from ..sources.tables import read_table
 from .common import prepare_workers, with_struct
 from .words import prefix_hashes, slices, stretch_hashes, words
 
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 250_000
 
 
 class WordTokenizer:
@@ -54,8 +54,8 @@ class WordTokenizer:
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         if len(self.keys) + len(keys) > MAX_CACHED_WORDS:
             self._clear()
-        encoded = [x.ids for i in range(0, len(texts), 2000)  # encodings take far more memory than their ids
-                   for x in self.tokenizer.encode_batch_fast(texts[i:i + 2000], add_special_tokens=False)]
+        encoded = [x.ids for i in range(0, len(texts), 500)  # encodings take far more memory than their ids
+                   for x in self.tokenizer.encode_batch_fast(texts[i:i + 500], add_special_tokens=False)]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         starts = len(self.ids) + np.cumsum(counts) - counts
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in encoded for i in x), np.uint32, counts.sum())])

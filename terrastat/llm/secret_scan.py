@@ -78,10 +78,13 @@ def fit_ratios(labelled: DataFrame) -> list[float]:
     size = len(ALPHABET)
 
     def model(secret: bool) -> list[float]:
-        rows = [[seen.get((secret, a + b), 0) + 0.5 for b in ALPHABET] for a in ALPHABET]
-        return [math.log(x / sum(row)) for row in rows for x in row]
+        """Log probability of each character after each other; rare contexts lean on the characters' own shares."""
+        rows = [[seen.get((secret, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+        totals = [sum(column) + 0.5 for column in zip(*rows)]
+        shares = [x / sum(totals) for x in totals]
+        return [math.log((x + size * share) / (sum(row) + size)) for row in rows for x, share in zip(row, shares)]
 
-    return [round(a - b, 3) for a, b in zip(model(True), model(False))][:size * size]
+    return [round(a - b, 3) for a, b in zip(model(True), model(False))]
 
 
 def random_spans(text: Column, ratios: list[float], margin: float) -> Column:

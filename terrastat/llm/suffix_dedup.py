@@ -46,7 +46,7 @@ from .words import prefix_hashes, slices, stretch_hashes
 LENGTH = 50
 CORE = 24
 _SIDE = LENGTH - CORE  # bytes that a string can have before or behind its anchor
-_HELD = 1_000_000
+_HELD = 400_000
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
