@@ -4,16 +4,19 @@ A document is the set of its five-word shingles (with fewer words, the whole
 sequence). Two link when their Jaccard similarity is at least ``least``, so that
 their symmetric difference has at most d elements for sets of a size band.
 
-A parity sketch deals the hashes of a set to k > d cells by their leading bits and
-keeps of each cell the XOR of its hashes. A differing element changes one cell, so
-the number of differing cells is a lower bound of the symmetric difference, and at
-least one of d + 1 cells must be equal: documents that share a cell's value are
-candidates (pigeonhole), and no others need be looked at. Sets that would have
-more than ``MOST_CELLS`` cells are compared by those of the first ``MOST_CELLS``
-that hold several shingles; each is equal with a probability of about 0.29 even at
-the least similarity. Three equal ones make a candidate, so that a link has a
-chance under one in a million to be overlooked. Every candidate pair is verified on
-the exact sets.
+A parity sketch deals the hashes of a set to k cells by their leading bits and keeps
+of each cell the XOR of its hashes. A differing element changes one cell, so the
+number of differing cells is a lower bound of the symmetric difference, and all but
+d of a set's filled cells must be equal in a linked one (pigeonhole). Documents that
+share a cell's value are candidates, and no others need be looked at. Sets of more
+than ``MOST_CELLS`` shingles are compared by the first ``MOST_CELLS`` of their cells;
+fewer than ``SURE_CELLS`` of these are equal in a link with a chance under one in a
+million.
+
+A set that must share s cell values with a linked one still shares m of them when
+each set leaves out its s - m most frequent values. So the cells that only hold a
+passage which many documents have are left out, and such documents do not meet.
+Every candidate pair is verified on the exact sets.
 
 Equal sets are one class with one representative. Within a cell value the first
 representative is compared with the others, and what that links becomes one
@@ -31,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -43,6 +46,8 @@ from .words import chain, mix, slices, word_hashes
 
 SHINGLE = 5
 MOST_CELLS = 60
+SURE_CELLS = 7
+SHARED_CELLS = 3  # what candidates must have in common
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -65,16 +70,16 @@ def size_band(n: int, least: float) -> int:
 def sketch_keys(shingles: np.ndarray, level: int, least: float) -> np.ndarray:
     """Keys of the non-empty cells of the parity sketch for pairs whose smaller set lies in band ``level``."""
     largest = least ** -(level + 1)  # above every size in the band
-    cells = int(largest * (1 + 1 / least) * (1 - least) / (1 + least) + 1e-9) + 1
+    whole = largest <= MOST_CELLS
+    cells = max(int(largest) + 1, 256 if whole else 0)  # a few shingles hardly ever meet in one of 256 cells
     cell = ((shingles >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
-    cell = cell[:np.searchsorted(cell, MOST_CELLS)]
+    if not whole:
+        cell = cell[:np.searchsorted(cell, MOST_CELLS)]
     if not len(cell):
         return np.zeros(0, np.uint64)
     begin = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
     keys = mix(np.bitwise_xor.reduceat(shingles[:len(cell)], begin) + mix(cell[begin]))
-    if cells > MOST_CELLS:  # a single shingle is the likeliest to be one that unlike documents share
-        keys = keys[np.diff(np.append(begin, len(cell))) > 1]
-    return (keys & ~np.uint64(255)) | np.uint64(2 * min(level, 127) + (cells <= MOST_CELLS))
+    return (keys & ~np.uint64(255)) | np.uint64(2 * min(level, 127) + whole)
 
 
 def _sketches(docs: DataFrame, least: float) -> DataFrame:
@@ -131,22 +136,32 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return both.where(F.col("n") * 100 >= F.lit(round(least * 100)) * (F.col("total") - F.col("n"))).select("src", "dst")
 
 
-def _agreeing(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Candidates once each: sets of similar size whose sketches differ in no more cells than the sets may differ.
+def _sure(key: str, least: float) -> Column:
+    """How many cells of a sketch a set shares with every linked one, from the columns of its class."""
+    level = F.shiftright(F.col(key).bitwiseAND(F.lit(255)), 1)
+    cells = F.when(level == F.col("band"), F.col("within")).otherwise(F.col("below"))
+    apart = F.floor(F.col("n_shingles") * ((1 - least) / least) + 1e-6)
+    return F.when(F.col(key) % 2 == 0, F.lit(SURE_CELLS)).otherwise(F.greatest(cells - apart, F.lit(1))).cast("int")
 
-    Sketches that do not have all cells need three equal ones instead.
-    """
-    sketch = F.col("key").bitwiseAND(F.lit(255))
-    pairs = pairs.groupBy("src", "dst", sketch.alias("sketch")).agg(F.count(F.lit(1)).alias("n"))
-    for end in ("src", "dst"):
-        cells = F.when(F.shiftright("sketch", 1) == F.col("band"), F.col("within")).otherwise(F.col("below"))
-        pairs = pairs.join(classes.select(F.col("doc_id").alias(end), "n_shingles", "band", "below", "within"), end).select(
-            *pairs.columns, F.col("n_shingles").alias(f"size_{end}"), cells.alias(f"cells_{end}"))
-    apart = F.greatest("cells_src", "cells_dst") - F.col("n")
-    most = (F.col("size_src") + F.col("size_dst")) * ((1 - least) / (1 + least)) + 1e-6
-    similar = F.least("size_src", "size_dst") >= F.greatest("size_src", "size_dst") * least - 1e-6
-    few = F.col("sketch") % 2 == 0
-    return pairs.where(similar & ((few & (F.col("n") > 2)) | (~few & (apart <= most)))).select("src", "dst").distinct()
+
+def _telling_cells(classes: DataFrame, least: float) -> DataFrame:
+    """(key, doc_id, size, sure): the cell values that several sets have, without each set's most frequent ones."""
+    keyed = classes.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "band", "below", "within")
+    keyed = keyed.select("key", "doc_id", F.col("n_shingles").alias("size"), _sure("key", least).alias("sure"))
+    often = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = keyed.join(often, "key").groupBy("doc_id", "size", "sure", F.col("key").bitwiseAND(F.lit(255)).alias("sketch")).agg(
+        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("cells"))
+    kept = F.size("cells") - F.greatest(F.col("sure") - SHARED_CELLS, F.lit(0))
+    return own.where(kept > 0).select(F.explode(F.slice("cells", F.lit(1), kept)).alias("cell"), "doc_id", "size", "sure").select(
+        "cell.key", "doc_id", "size", "sure")
+
+
+def _agreeing(pairs: DataFrame, least: float) -> DataFrame:
+    """Candidates once each: sets of similar size that share enough cells of one sketch."""
+    similar = F.least("size", "size_dst") >= F.greatest("size", "size_dst") * least - 1e-6
+    pairs = pairs.where(similar).groupBy("src", "dst", F.col("key").bitwiseAND(F.lit(255)).alias("sketch")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.greatest("sure", "sure_dst")).alias("sure"))
+    return pairs.where(F.col("n") >= F.least("sure", F.lit(SHARED_CELLS))).select("src", "dst").distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -167,19 +182,18 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
     real = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = materialize(spark, real.groupBy(*same).agg(F.min(F.struct("doc_id", "keys", "band", "below", "within")).alias("first"))
                           .select(*same, "first.*"), "classes")
-    keyed = classes.select(F.explode("keys").alias("key"), "doc_id")
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("src"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    keyed = materialize(spark, keyed.join(shared.select("key", "src"), "key"), "cells")
-    stars = _agreeing(keyed.where("doc_id <> src").select("key", "src", F.col("doc_id").alias("dst")), classes, least)
-    links = materialize(spark, _verified(stars, docs, least), "links")
+    keyed = materialize(spark, _telling_cells(classes, least), "cells")
+    first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "size", "sure")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.where("n > 1").select("key", F.col("first.doc_id").alias("src"), "first.size", "first.sure")
+    others = keyed.withColumnsRenamed({"doc_id": "dst", "size": "size_dst", "sure": "sure_dst"})
+    links = materialize(spark, _verified(_agreeing(first.join(others, "key").where("dst <> src"), least), docs, least), "links")
     found = _components(links)
 
     labelled = keyed.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = labelled.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    labelled = labelled.join(apart.select("key"), "key", "left_semi")
-    left = labelled.where("doc_id <> src").select("key", F.col("doc_id").alias("src"), F.col("component").alias("c"))
-    right = left.select("key", F.col("src").alias("dst"), F.col("c").alias("d"))
-    rest = _agreeing(left.join(right, "key").where("c < d").select("key", "src", "dst"), classes, least)
+    left = labelled.join(apart.select("key"), "key", "left_semi").withColumnRenamed("doc_id", "src")
+    right = left.withColumnsRenamed({"src": "dst", "size": "size_dst", "sure": "sure_dst", "component": "other"})
+    rest = _agreeing(left.join(right, "key").where("component < other"), least)
     more = materialize(spark, _verified(rest, docs, least), "links")
     if more.limit(1).count():
         found = _components(links.unionByName(more))

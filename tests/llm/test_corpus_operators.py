@@ -46,6 +46,12 @@ def shingles(text):
 
 
 def test_near_duplicates_equal_all_pairs(spark, texts):
+    rng, passage = random.Random(12), prose(random.Random(13), 25)
+    for i in range(1000, 1200, 2):  # three of four shingles are the same
+        short = prose(rng, 7)
+        texts = texts + [(i, short), (i + 1, short + " more")]
+    texts = texts + [(i, prose(rng, 20) + " " + passage + " " + prose(rng, 20)) for i in range(1200, 1260)]
+    texts = texts + [(i + 100, t + " " + prose(rng, 9)) for i, t in texts if 1200 <= i < 1230]
     sets, root = {i: shingles(t) for i, t in texts}, {i: i for i, _ in texts}
 
     def find(i):
