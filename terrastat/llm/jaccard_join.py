@@ -16,7 +16,8 @@ million.
 A set that must share s cell values with a linked one still shares m of them when
 each set leaves out its s - m most frequent values. So the cells that only hold a
 passage which many documents have are left out, and such documents do not meet.
-Every candidate pair is verified on the exact sets.
+Of the candidates, those whose parity bits differ in more places than linked sets may
+are dropped; the others are verified on the exact sets.
 
 Equal sets are one class with one representative. Within a cell value the first
 representative is compared with the others, and what that links becomes one
@@ -82,17 +83,38 @@ def sketch_keys(shingles: np.ndarray, level: int, least: float) -> np.ndarray:
     return (keys & ~np.uint64(255)) | np.uint64(2 * min(level, 127) + whole)
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """One bit per cell, the parity of its shingles, in the least power of two of cells that is twice the set's size.
+
+    Halves of a longer sketch XOR to the shorter one, so that sketches of any two sets can be compared.
+    """
+    size = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """Cells whose parity differs: never more than the elements that only one of the sets has."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
+def _bits_apart(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([bits_apart(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.int64())
+
+
 def _sketches(docs: DataFrame, least: float) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, keys, band, below, within): the set's size and hashes, its cells in the
-    sketches of the size band below its own and of its own, and how many each has."""
+    """(doc_id, n_shingles, set_a, set_b, keys, bits, band, below, within): the set's size and hashes, its cells in the
+    sketches of the size band below its own and of its own, its parity bits, and how many cells each sketch has."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, mixed, keys, bands = [], [], [], [], []
+            sizes, sums, mixed, keys, bits, bands = [], [], [], [], [], []
             for s in shingle_sets(batch.column(1)):
                 sizes.append(len(s))
                 sums.append(int(s.sum(dtype=np.uint64)))
+                bits.append(parity_bits(s))
                 mixed.append(int(np.bitwise_xor.reduce(mix(s), initial=0)))
                 if len(s):
                     band = size_band(len(s), least)
@@ -107,11 +129,11 @@ def _sketches(docs: DataFrame, least: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
                  pa.array(np.array(mixed, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(bits, pa.binary()),
                  *(pa.array([b[i] for b in bands], pa.int32()) for i in range(3))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "keys", "band", "below", "within"])
+                ["doc_id", "n_shingles", "set_a", "set_b", "keys", "bits", "band", "below", "within"])
 
-    return docs.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_a long, set_b long, keys array<long>, "
+    return docs.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_a long, set_b long, keys array<long>, bits binary, "
                            "band int, below int, within int")
 
 
@@ -124,8 +146,12 @@ def _common(a: pa.Array, b: pa.Array) -> pa.Array:
                                         assume_unique=True)) for x, y in zip(a, b)], pa.int64())
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """The pairs (src, dst) of document ids whose sets are similar enough."""
+    bits = classes.select("doc_id", "n_shingles", "bits").dropDuplicates(["doc_id"])
+    pairs = (pairs.join(bits.toDF("src", "size", "a"), "src").join(bits.toDF("dst", "size_dst", "b"), "dst")
+             .where(arrow_udf(_bits_apart, "long")("a", "b") <= (F.col("size") + F.col("size_dst")) * ((1 - least) / (1 + least)) + 1e-6))
+    pairs = materialize(docs.sparkSession, pairs.select("src", "dst"), "candidates")
     used = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
     sets = docs.join(used, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = sets.select("doc_id", arrow_udf(_packed_set, "binary")("text").alias("set"))
@@ -144,13 +170,15 @@ def _sure(key: str, least: float) -> Column:
     return F.when(F.col(key) % 2 == 0, F.lit(SURE_CELLS)).otherwise(F.greatest(cells - apart, F.lit(1))).cast("int")
 
 
-def _telling_cells(classes: DataFrame, least: float) -> DataFrame:
+def _telling_cells(sketched: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """(key, doc_id, size, sure): the cell values that several sets have, without each set's most frequent ones."""
-    keyed = classes.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "band", "below", "within")
-    keyed = keyed.select("key", "doc_id", F.col("n_shingles").alias("size"), _sure("key", least).alias("sure"))
+    first = classes.select("doc_id", "n_shingles", "set_a", "set_b")
+    keyed = sketched.join(first, first.columns, "left_semi").select(F.explode("keys").alias("key"), "doc_id")
     often = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    own = keyed.join(often, "key").groupBy("doc_id", "size", "sure", F.col("key").bitwiseAND(F.lit(255)).alias("sketch")).agg(
-        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("cells"))
+    keyed = keyed.join(often, "key").join(classes.select("doc_id", "n_shingles", "band", "below", "within"), "doc_id")
+    keyed = keyed.select("key", "n", "doc_id", F.col("n_shingles").alias("size"), _sure("key", least).alias("sure"))
+    own = keyed.groupBy("doc_id", "size", "sure", F.col("key").bitwiseAND(F.lit(255)).alias("sketch")).agg(
+        F.sort_array(F.collect_set(F.struct("n", "key"))).alias("cells"))
     kept = F.size("cells") - F.greatest(F.col("sure") - SHARED_CELLS, F.lit(0))
     return own.where(kept > 0).select(F.explode(F.slice("cells", F.lit(1), kept)).alias("cell"), "doc_id", "size", "sure").select(
         "cell.key", "doc_id", "size", "sure")
@@ -180,13 +208,13 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
     sketched = materialize(spark, _sketches(docs, least), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     real = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    classes = materialize(spark, real.groupBy(*same).agg(F.min(F.struct("doc_id", "keys", "band", "below", "within")).alias("first"))
+    classes = materialize(spark, real.groupBy(*same).agg(F.min(F.struct("doc_id", "bits", "band", "below", "within")).alias("first"))
                           .select(*same, "first.*"), "classes")
-    keyed = materialize(spark, _telling_cells(classes, least), "cells")
+    keyed = materialize(spark, _telling_cells(sketched, classes, least), "cells")
     first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "size", "sure")).alias("first"), F.count(F.lit(1)).alias("n"))
     first = first.where("n > 1").select("key", F.col("first.doc_id").alias("src"), "first.size", "first.sure")
     others = keyed.withColumnsRenamed({"doc_id": "dst", "size": "size_dst", "sure": "sure_dst"})
-    links = materialize(spark, _verified(_agreeing(first.join(others, "key").where("dst <> src"), least), docs, least), "links")
+    links = materialize(spark, _verified(_agreeing(first.join(others, "key").where("dst <> src"), least), classes, docs, least), "links")
     found = _components(links)
 
     labelled = keyed.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -194,7 +222,7 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
     left = labelled.join(apart.select("key"), "key", "left_semi").withColumnRenamed("doc_id", "src")
     right = left.withColumnsRenamed({"src": "dst", "size": "size_dst", "sure": "sure_dst", "component": "other"})
     rest = _agreeing(left.join(right, "key").where("component < other"), least)
-    more = materialize(spark, _verified(rest, docs, least), "links")
+    more = materialize(spark, _verified(rest, classes, docs, least), "links")
     if more.limit(1).count():
         found = _components(links.unionByName(more))
 

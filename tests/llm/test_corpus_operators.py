@@ -67,6 +67,15 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
         (i, len(sets[i]), find(i)) for i in sets}
 
 
+def test_parity_bits_bound_the_difference():
+    rng = np.random.default_rng(3)
+    for common, a, b in itertools.product((0, 1, 40, 900), (0, 3, 70), (0, 5, 2000)):
+        x = rng.integers(0, 2**63, common + a + b, dtype=np.uint64)
+        apart = jaccard_join.bits_apart(jaccard_join.parity_bits(x[:common + a]),
+                                        jaccard_join.parity_bits(np.delete(x, slice(common, common + a))))
+        assert apart <= a + b and (apart > 0 or (a + b) % 2 == 0)
+
+
 def test_repeats_equal_a_scan_of_all_strings(spark):
     rng = random.Random(8)
     shared = prose(rng, 30)
