@@ -170,14 +170,12 @@ def _sure(key: str, least: float) -> Column:
     return F.when(F.col(key) % 2 == 0, F.lit(SURE_CELLS)).otherwise(F.greatest(cells - apart, F.lit(1))).cast("int")
 
 
-def _telling_cells(sketched: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+def _telling_cells(classes: DataFrame, least: float) -> DataFrame:
     """(key, doc_id, size, sure): the cell values that several sets have, without each set's most frequent ones."""
-    first = classes.select("doc_id", "n_shingles", "set_a", "set_b")
-    keyed = sketched.join(first, first.columns, "left_semi").select(F.explode("keys").alias("key"), "doc_id")
+    keyed = classes.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "band", "below", "within")
+    keyed = keyed.select("key", "doc_id", F.col("n_shingles").alias("size"), _sure("key", least).alias("sure"))
     often = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    keyed = keyed.join(often, "key").join(classes.select("doc_id", "n_shingles", "band", "below", "within"), "doc_id")
-    keyed = keyed.select("key", "n", "doc_id", F.col("n_shingles").alias("size"), _sure("key", least).alias("sure"))
-    own = keyed.groupBy("doc_id", "size", "sure", F.col("key").bitwiseAND(F.lit(255)).alias("sketch")).agg(
+    own = keyed.join(often, "key").groupBy("doc_id", "size", "sure", F.col("key").bitwiseAND(F.lit(255)).alias("sketch")).agg(
         F.sort_array(F.collect_set(F.struct("n", "key"))).alias("cells"))
     kept = F.size("cells") - F.greatest(F.col("sure") - SHARED_CELLS, F.lit(0))
     return own.where(kept > 0).select(F.explode(F.slice("cells", F.lit(1), kept)).alias("cell"), "doc_id", "size", "sure").select(
@@ -208,9 +206,9 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
     sketched = materialize(spark, _sketches(docs, least), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     real = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    classes = materialize(spark, real.groupBy(*same).agg(F.min(F.struct("doc_id", "bits", "band", "below", "within")).alias("first"))
+    classes = materialize(spark, real.groupBy(*same).agg(F.min(F.struct("doc_id", "keys", "bits", "band", "below", "within")).alias("first"))
                           .select(*same, "first.*"), "classes")
-    keyed = materialize(spark, _telling_cells(sketched, classes, least), "cells")
+    keyed = materialize(spark, _telling_cells(classes, least), "cells")
     first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "size", "sure")).alias("first"), F.count(F.lit(1)).alias("n"))
     first = first.where("n > 1").select("key", F.col("first.doc_id").alias("src"), "first.size", "first.sure")
     others = keyed.withColumnsRenamed({"doc_id": "dst", "size": "size_dst", "sure": "sure_dst"})
