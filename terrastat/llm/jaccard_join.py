@@ -9,9 +9,10 @@ of each cell the XOR of its hashes. A differing element changes one cell, so the
 number of differing cells is a lower bound of the symmetric difference, and all but
 d of a set's filled cells must be equal in a linked one (pigeonhole). Documents that
 share a cell's value are candidates, and no others need be looked at. Sets of more
-than ``MOST_CELLS`` shingles are compared by the first ``MOST_CELLS`` of their cells;
-fewer than ``SURE_CELLS`` of these are equal in a link with a chance under one in a
-million.
+than ``SAMPLED`` shingles are compared by the first cells only, which hold about that
+many of their shingles. Each of a set's filled cells is equal in a linked one with a
+chance of ``EQUAL`` or more, which bounds from below how many are equal, but for a
+chance of one in a million.
 
 A set that must share s cell values with a linked one still shares m of them when
 each set leaves out its s - m most frequent values. So the cells that only hold a
@@ -21,8 +22,9 @@ are dropped; the others are verified on the exact sets.
 
 Equal sets are one class with one representative. Within a cell value the first
 representative is compared with the others, and what that links becomes one
-component; only pairs that are still apart are compared one by one. So a large
-group of near copies costs its size, not its square.
+component; only pairs that are still apart are compared one by one, by the cells of
+their whole sketches, of which far more can be left out. So a large group of near
+copies, or of documents around one passage, costs its size, not its square.
 
 Defined results: a document without words has an empty set, is linked with nothing
 and is its own component. Repeated rows share a set. Rows without an id have none
@@ -46,8 +48,9 @@ from .common import prepare_workers
 from .words import chain, mix, slices, word_hashes
 
 SHINGLE = 5
-MOST_CELLS = 60
-SURE_CELLS = 7
+SAMPLED = 48
+CELLS_EACH = 8  # cells per shingle, so that few shingles meet in a cell
+EQUAL = 0.73  # at a similarity of 0.75, less the cells that also hold a differing shingle
 SHARED_CELLS = 3  # what candidates must have in common
 
 
@@ -68,14 +71,17 @@ def size_band(n: int, least: float) -> int:
     return int(np.floor(np.log(n) / -np.log(least) + 1e-9))
 
 
-def sketch_keys(shingles: np.ndarray, level: int, least: float) -> np.ndarray:
-    """Keys of the non-empty cells of the parity sketch for pairs whose smaller set lies in band ``level``."""
+def sketch_keys(shingles: np.ndarray, level: int, least: float, whole: bool = False) -> np.ndarray:
+    """Keys of the non-empty cells of the parity sketch for pairs whose smaller set lies in band ``level``.
+
+    Of large sets only the first cells are taken, unless the ``whole`` sketch is asked for.
+    """
     largest = least ** -(level + 1)  # above every size in the band
-    whole = largest <= MOST_CELLS
-    cells = max(int(largest) + 1, 256 if whole else 0)  # a few shingles hardly ever meet in one of 256 cells
+    whole = whole or largest <= SAMPLED
+    cells = CELLS_EACH * max(SAMPLED, int(largest) + 1)
     cell = ((shingles >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
     if not whole:
-        cell = cell[:np.searchsorted(cell, MOST_CELLS)]
+        cell = cell[:np.searchsorted(cell, CELLS_EACH * SAMPLED)]
     if not len(cell):
         return np.zeros(0, np.uint64)
     begin = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
@@ -103,7 +109,7 @@ def _bits_apart(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([bits_apart(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.int64())
 
 
-def _sketches(docs: DataFrame, least: float) -> DataFrame:
+def _sketches(docs: DataFrame, least: float, whole: bool = False) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, keys, bits, band, below, within): the set's size and hashes, its cells in the
     sketches of the size band below its own and of its own, its parity bits, and how many cells each sketch has."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -118,7 +124,7 @@ def _sketches(docs: DataFrame, least: float) -> DataFrame:
                 mixed.append(int(np.bitwise_xor.reduce(mix(s), initial=0)))
                 if len(s):
                     band = size_band(len(s), least)
-                    below, within = (sketch_keys(s, x, least) if x >= 0 else np.zeros(0, np.uint64) for x in (band - 1, band))
+                    below, within = (sketch_keys(s, x, least, whole) if x >= 0 else np.zeros(0, np.uint64) for x in (band - 1, band))
                     keys.append(np.concatenate([below, within]).view(np.int64))
                     bands.append((band, len(below), len(within)))
                 else:
@@ -166,8 +172,10 @@ def _sure(key: str, least: float) -> Column:
     """How many cells of a sketch a set shares with every linked one, from the columns of its class."""
     level = F.shiftright(F.col(key).bitwiseAND(F.lit(255)), 1)
     cells = F.when(level == F.col("band"), F.col("within")).otherwise(F.col("below"))
-    apart = F.floor(F.col("n_shingles") * ((1 - least) / least) + 1e-6)
-    return F.when(F.col(key) % 2 == 0, F.lit(SURE_CELLS)).otherwise(F.greatest(cells - apart, F.lit(1))).cast("int")
+    # a linked set lacks at most 1 - least of the shingles; its own others hardly ever change more than two cells beyond that
+    apart = F.least(F.floor(F.col("n_shingles") * ((1 - least) / least) + 1e-6), F.floor(F.col("n_shingles") * (1 - least) + 1e-6) + 2)
+    likely = F.floor(cells * EQUAL - F.sqrt(cells) * 2.3)  # the millionth quantile of the binomial distribution
+    return F.greatest(F.when(F.col(key) % 2 == 0, likely).otherwise(cells - apart), F.lit(1)).cast("int")
 
 
 def _telling_cells(classes: DataFrame, least: float) -> DataFrame:
@@ -178,7 +186,8 @@ def _telling_cells(classes: DataFrame, least: float) -> DataFrame:
     own = keyed.join(often, "key").groupBy("doc_id", "size", "sure", F.col("key").bitwiseAND(F.lit(255)).alias("sketch")).agg(
         F.sort_array(F.collect_set(F.struct("n", "key"))).alias("cells"))
     kept = F.size("cells") - F.greatest(F.col("sure") - SHARED_CELLS, F.lit(0))
-    return own.where(kept > 0).select(F.explode(F.slice("cells", F.lit(1), kept)).alias("cell"), "doc_id", "size", "sure").select(
+    linkable = F.size("cells") >= F.col("sure")  # the others have too much that no other set has
+    return own.where(linkable & (kept > 0)).select(F.explode(F.slice("cells", F.lit(1), kept)).alias("cell"), "doc_id", "size", "sure").select(
         "cell.key", "doc_id", "size", "sure")
 
 
@@ -198,6 +207,13 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(spark, found.select(F.col("id").alias("doc_id"), "component"), "near")
 
 
+def _still_apart(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The cells, with each document's component, whose value sets of several components have."""
+    labelled = keyed.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    apart = labelled.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return labelled.join(apart.select("key"), "key", "left_semi")
+
+
 def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; the component is its smallest reachable id."""
     spark = docs.sparkSession
@@ -215,9 +231,10 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
     links = materialize(spark, _verified(_agreeing(first.join(others, "key").where("dst <> src"), least), classes, docs, least), "links")
     found = _components(links)
 
-    labelled = keyed.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = labelled.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    left = labelled.join(apart.select("key"), "key", "left_semi").withColumnRenamed("doc_id", "src")
+    meeting = materialize(spark, _still_apart(keyed, found).select("doc_id").distinct(), "meeting")
+    whole = _sketches(docs.join(meeting, "doc_id", "left_semi"), least, whole=True)
+    left = _still_apart(materialize(spark, _telling_cells(materialize(spark, whole, "sketches"), least), "cells"), found)
+    left = left.withColumnRenamed("doc_id", "src")
     right = left.withColumnsRenamed({"src": "dst", "size": "size_dst", "sure": "sure_dst", "component": "other"})
     rest = _agreeing(left.join(right, "key").where("component < other"), least)
     more = materialize(spark, _verified(rest, classes, docs, least), "links")
