@@ -192,6 +192,41 @@ def test_word_model_probabilities_sum_to_one(spark):
     assert abs(total - 1) < 1e-9
 
 
+def test_word_model_equals_counts_of_three_words(spark):
+    rng = random.Random(21)
+    rows = [(i, " ".join(rng.choices(WORDS[:9], weights=range(1, 10), k=rng.randint(0, 25)))) for i in range(80)]
+    runs = {k: {} for k in (1, 2, 3)}
+    for _, text in rows:
+        own = ["<s>", *text.split(), "</s>"]
+        for i in range(1, len(own)):
+            if i > 1:
+                runs[3][tuple(own[i - 2:i + 1])] = runs[3].get(tuple(own[i - 2:i + 1]), 0) + 1
+            else:
+                runs[2][tuple(own[:2])] = runs[2].get(tuple(own[:2]), 0) + 1
+    for k in (3, 2):
+        for run in runs[k]:
+            runs[k - 1][run[1:]] = runs[k - 1].get(run[1:], 0) + 1
+    classes = {k: [sum(c == n for c in runs[k].values()) for n in (1, 2, 3, 4)] for k in runs}
+    discounts = {k: kneser_ney._discounts(classes[k]) for k in runs}
+
+    def probability(run):
+        if not run:
+            return 1 / (len(runs[1]) + 1)
+        after = [c for other, c in runs[len(run)].items() if other[:-1] == run[:-1]]
+        if not after:
+            return probability(run[1:])
+        d, c = discounts[len(run)], runs[len(run)].get(run, 0)
+        return (max(0, c - d[min(c, 3)]) + sum(d[min(x, 3)] for x in after) * probability(run[1:])) / sum(after)
+
+    tests = rows[:20] + [(90, f"{WORDS[0]} unseen {WORDS[8]} {WORDS[7]}"), (91, "")]
+    model = kneser_ney.fit_word_model(spark.createDataFrame(rows, DOCS))
+    found = {r["doc_id"]: r["score"] for r in kneser_ney.score_texts(spark.createDataFrame(tests, DOCS).coalesce(1), model).collect()}
+    for i, text in tests:
+        own = ["<s>", *text.split(), "</s>"]
+        want = sum(math.log10(probability(tuple(own[max(0, k - 2):k + 1]))) for k in range(1, len(own)))
+        assert abs(found[i] - want) < 1e-9
+
+
 def _slice(text):
     raw = np.frombuffer(text.encode(), np.uint8)
     return raw, np.array([0, len(raw)])
