@@ -24,10 +24,8 @@ as often as they stand in the table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -39,6 +37,7 @@ from pyspark.sql.functions import arrow_udf
 from ..session import scratch_path
 from ..sources.tables import read_table
 from .common import fold, prepare_workers, with_struct
+from .mapped import look_up, runs_of, save_arrays, shard_of
 from .words import mix, slices, word_hashes
 
 END = np.uint64(0x5BD1E995CC9E2D51)
@@ -72,22 +71,12 @@ def _run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (context & np.uint64(0xFFFF << 48)) | (run >> np.uint64(16))
 
 
-def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(48)) * np.uint64(shards)) >> np.uint64(16)
-
-
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and length of the runs of equal values."""
-    begin = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    return begin, np.diff(np.append(begin, len(values)))
-
-
 def _summed(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(keys, runs, counts) with equal runs added up, ordered by key."""
     keys = _run_keys(_contexts(runs), runs[-1])
     order = np.argsort(keys)
     keys = keys[order]
-    begin, _ = _runs(keys)
+    begin, _ = runs_of(keys)
     return keys[begin], runs[:, order[begin]], np.add.reduceat(counts[:, order], begin, axis=1)
 
 
@@ -99,8 +88,8 @@ _BLOCK_TYPE = pa.schema([("shard", pa.int32()), ("words", pa.int32()), ("runs",
 def _packed(runs: np.ndarray, counts: np.ndarray, shards: int, sums: list[int]) -> Iterator[dict]:
     """One row per shard: its different words, then runs as places among them, then counts; ``sums`` go with the first."""
     keys, runs, counts = _summed(runs, counts)
-    shard = _shard(keys, shards)
-    for a, n in zip(*_runs(shard)):
+    shard = shard_of(keys, shards)
+    for a, n in zip(*runs_of(shard)):
         words, places = np.unique(runs[:, a:a + n], return_inverse=True)
         places = places.reshape(len(runs), n).astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
         order = np.lexsort(places[::-1])
@@ -146,17 +135,6 @@ def _run_blocks(docs: DataFrame, text: str, order: int, shards: int) -> DataFram
     return docs.select(text).mapInArrow(count_runs, _BLOCK)
 
 
-def _save(folder: str, shard: int, **arrays: np.ndarray) -> None:
-    """Write each array; a repeated task replaces its files in one step."""
-    os.makedirs(folder, exist_ok=True)
-    for name, values in arrays.items():
-        path = os.path.join(folder, f"{name}-{shard:06d}.npy")
-        own = f"{path}.{os.getpid()}"
-        with open(own, "wb") as f:
-            np.save(f, values)
-        os.replace(own, path)
-
-
 def _narrow(values: np.ndarray) -> np.ndarray:
     """The same numbers in the smallest type that holds them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
@@ -172,13 +150,6 @@ def _discounts(n: list[int]) -> list[float]:
     return [0.0, *(min(k, max(0.05 * k, k - (k + 1) * y * n[k] / max(1, n[k - 1]))) for k in (1, 2, 3))]
 
 
-@cache
-def _mapped(folder: str, name: str, shards: int) -> list[np.ndarray]:
-    """The shards' arrays, mapped into memory; a shard without a file is empty."""
-    paths = [os.path.join(folder, f"{name}-{i:06d}.npy") for i in range(shards)]
-    return [np.load(p, mmap_mode="r") if os.path.exists(p) else None for p in paths]
-
-
 @dataclass
 class WordModel:
     """Where the model's arrays lie, and its totals."""
@@ -192,24 +163,11 @@ class WordModel:
     discounts: list[list[float]]  # by order, from single words on
     word_classes: list[int]  # words with one, two, and more different words before them
 
-    def _look_up(self, keys: np.ndarray, name: str, *values: str) -> list[np.ndarray]:
-        """The values stored for sorted distinct keys; 0 where a key is unknown."""
-        out = [np.zeros(len(keys), np.float64) for _ in values]
-        stored, columns = _mapped(self.folder, name, self.shards), [_mapped(self.folder, v, self.shards) for v in values]
-        for a, n in zip(*_runs(shard := _shard(keys, self.shards))) if len(keys) else ():
-            have = stored[int(shard[a])]
-            if have is not None:
-                at = np.minimum(np.searchsorted(have, keys[a:a + n]), len(have) - 1)
-                known = have[at] == keys[a:a + n]
-                for o, column in zip(out, columns):
-                    o[a:a + n][known] = column[int(shard[a])][at[known]]
-        return out
-
     def probabilities(self, own: np.ndarray, starts: np.ndarray = np.zeros(1, np.int64)) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each token after those before it in its text, and its count in the training text."""
         runs = _token_runs(own, starts, self.order)
         keys, which = np.unique(_run_keys(own, own), return_inverse=True)
-        spread, count = self._look_up(keys, "run1", "times1", "count1")
+        spread, count = look_up(self.folder, self.shards, keys, "run1", "times1", "count1")
         d, n = np.array(self.discounts[0]), self.word_classes
         left = (d[1] * n[0] + d[2] * n[1] + d[3] * n[2]) / max(1, self.n_pairs) if self.n_pairs else 1.0
         likely = np.maximum(0, spread - d[np.minimum(spread, 3).astype(np.int64)]) / max(1, self.n_pairs)
@@ -217,11 +175,11 @@ class WordModel:
         for k in range(2, self.order + 1):
             d, context = np.array(self.discounts[k - 1]), _contexts(runs[-k:])
             keys, which = np.unique(context, return_inverse=True)
-            total, ones, twos, more = self._look_up(keys, f"context{k}", *(f"{x}{k}" for x in ("total", "ones", "twos", "more")))
+            total, ones, twos, more = look_up(self.folder, self.shards, keys, f"context{k}", *(f"{x}{k}" for x in ("total", "ones", "twos", "more")))
             back = np.where(total > 0, (d[1] * ones + d[2] * twos + d[3] * more) / np.maximum(1, total), 1.0)[which]
             total = np.maximum(1, total)[which]
             keys, which = np.unique(_run_keys(context, own), return_inverse=True)
-            (seen,) = self._look_up(keys, f"run{k}", f"times{k}")
+            (seen,) = look_up(self.folder, self.shards, keys, f"run{k}", f"times{k}")
             direct = np.maximum(0, seen - d[np.minimum(seen, 3).astype(np.int64)])[which] / total
             likely = direct + back * likely
         return likely, count
@@ -250,17 +208,17 @@ def fit_word_model(docs: DataFrame, text: str = "text", order: int = 3) -> WordM
         times = counts[0][inside]
         sums[k - 1] += [*_count_classes(times), len(times), counts[1].sum()]
         if len(times):
-            _save(folder, shard, **{f"run{k}": keys[inside], f"times{k}": _narrow(times)})
+            save_arrays(folder, shard, **{f"run{k}": keys[inside], f"times{k}": _narrow(times)})
         if k == 1:
-            _save(folder, shard, count1=_narrow(counts[1]))
+            save_arrays(folder, shard, count1=_narrow(counts[1]))
             return pa.Table.from_pylist([{"shard": shard, "sums": sums.ravel().tolist()}], _BLOCK_TYPE)
         context = _contexts(runs[:, inside])
         by_context = np.argsort(context, kind="stable")
         context, ordered = context[by_context], times[by_context]
         if len(context):
-            begin, _ = _runs(context)
+            begin, _ = runs_of(context)
             numbers = {"total": ordered, "ones": ordered == 1, "twos": ordered == 2, "more": ordered > 2}
-            _save(folder, shard, **{f"context{k}": context[begin]}, **{
+            save_arrays(folder, shard, **{f"context{k}": context[begin]}, **{
                 f"{name}{k}": _narrow(np.add.reduceat(x, begin, dtype=np.int64)) for name, x in numbers.items()})
         lower = np.stack([np.where(inside, 1, counts[0]), counts[1]])
         return pa.Table.from_pylist(list(_packed(runs[1:], lower, shards, sums.ravel().tolist())), _BLOCK_TYPE)

@@ -10,12 +10,18 @@ information of the two as a share of the entity's own information,
     log2(N n(t, e) / (n(t) n(e))) / log2(N / n(e)),
 
 1 where the term occurs with this entity alone. Terms above one threshold are
-generalised, above a higher one removed, wherever they stand beside that entity.
-Copies of a passage are one piece of evidence: a term counts only if it is seen
-with the entity in at least ``min_contexts`` different surroundings.
+generalised, above a higher one removed, wherever they stand in any document.
+Copies of a passage are one piece of evidence. Where an entity has ``min_contexts``
+different surroundings, a term must be in as many of them. A rarer entity is judged
+with the help of all entities of its kind: each missing surrounding counts as much as
+a further surrounding of a term beside such an entity has, on average, the same
+entity again.
+
+The disclosing terms are sorted arrays below the shared checkpoint folder, which
+workers map into memory; it must be mounted as a file system on them.
 
 Defined results: a null text stays null and has no spans; repeated rows are judged
-each; documents without an entity are never changed. Columns named like a result
+each. Terms are words of letters in either case of A-Z. Columns named like a result
 are replaced, all others are kept.
 """
 
@@ -23,17 +29,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ..session import materialize
+from ..session import materialize, scratch_path
 from ..sources.tables import read_table
 from .common import prepare_workers
-from .words import PUNCTUATION, slices, word_hashes
+from .mapped import look_up, save_arrays, shard_of
+from .words import PUNCTUATION, prefix_hashes, slices, stretch_hashes, word_hashes, words
 
 KINDS = ("email", "ip", "card", "phone", "term", "name")
 #: What replaces a span of each kind; a ``name`` gives its entity away by itself and is removed.
@@ -46,7 +55,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
-#: Every text with an entity matches; only such texts are sent to Python.
+#: Every text with an entity matches; only such texts are searched for them.
 _LIKELY = r"@|[0-9][ ().0-9-]{6}"
 _REACH = 6  # terms on either side of a mention
 
@@ -98,12 +107,23 @@ def _hashes(values: list[str]) -> list[int]:
     return out
 
 
-_BESIDE = "array<struct<entity:bigint,term:bigint,context:bigint,first:int,start:int,end:int>>"
+def _spaced(data: np.ndarray) -> np.ndarray:
+    """The bytes with blanks for typographic marks (U+00A0 to U+00BF and U+2000 to U+207F), which end a term as well."""
+    out = data.copy()
+    for lead, low, high, size in ((0xC2, 0xA0, 0xBF, 2), (0xE2, 0x80, 0x81, 3)):
+        at = np.flatnonzero(data[:-1] == lead)
+        at = at[(data[at + 1] >= low) & (data[at + 1] <= high)]
+        for k in range(size):
+            out[at + k] = 32
+    return out
+
+
+_BESIDE = "array<struct<kind:int,entity:bigint,term:bigint,context:bigint,first:int>>"
 
 
-def _entities(texts: pa.Array) -> pa.Array:
-    """Entities of each text, and the terms beside them."""
-    rows, beside, words = [], [], []
+def _beside(texts: pa.Array) -> pa.Array:
+    """The terms beside the entities of each text."""
+    beside, found = [], []
     for value in texts:
         text = value.as_py() or ""
         spans = entity_spans(text)
@@ -113,18 +133,15 @@ def _entities(texts: pa.Array) -> pa.Array:
             terms = [(a, b) for a, b in _terms_beside(text, s, e) if not any(x < b and a < y for x, _, y in spans)]
             around = " ".join(text[a:b] for a, b in terms)
             for a, b in terms:
-                own.append((len(words), first, a, b))
+                own.append((len(found), rank, first))
                 first = 0
-                words += [re.sub(r"[^0-9A-Za-z]", "", text[s:e]) + KINDS[rank], text[a:b], around]
-        rows.append([{"start": s, "rank": r, "end": e} for s, r, e in spans])
+                found += [re.sub(r"[^0-9A-Za-z]", "", text[s:e]) + KINDS[rank], text[a:b], around]
         beside.append(own)
-    hashed = _hashes(words)
-    found = [[{"entity": hashed[k], "term": hashed[k + 1], "context": hashed[k + 2], "first": first,
-               "start": a, "end": b} for k, first, a, b in own] for own in beside]
-    span = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "rank", "end")]))
-    near = pa.list_(pa.struct([*((n, pa.int64()) for n in ("entity", "term", "context")),
-                               *((n, pa.int32()) for n in ("first", "start", "end"))]))
-    return pa.StructArray.from_arrays([pa.array(rows, span), pa.array(found, near)], ["base", "beside"])
+    hashed = _hashes(found)
+    near = pa.list_(pa.struct([("kind", pa.int32()), *((n, pa.int64()) for n in ("entity", "term", "context")),
+                               ("first", pa.int32())]))
+    return pa.array([[{"kind": rank, "entity": hashed[k], "term": hashed[k + 1], "context": hashed[k + 2], "first": first}
+                      for k, rank, first in own] for own in beside], near)
 
 
 def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -150,29 +167,55 @@ def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0)):
-                held.append(np.unique(word_hashes(data, offsets, PUNCTUATION)[0], return_counts=True))
+                held.append(np.unique(word_hashes(_spaced(data), offsets, PUNCTUATION)[0], return_counts=True))
                 yield from rows(4_000_000)
         yield from rows(0)
 
     return docs.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def _disclosing(found: DataFrame, docs: DataFrame, text: str, min_contexts: int, general: float,
-                remove: float) -> DataFrame:
-    """(entity, term, rank): pairs whose disclosure exceeds a threshold."""
-    beside = found.select(F.explode("beside").alias("b")).select("b.*")
-    pairs = beside.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n")).groupBy("entity", "term").agg(
-        F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
-    mentions = beside.groupBy("entity").agg(F.sum("first").alias("n_entity"))
-    counts = term_counts(docs, text)
+def _disclosing(docs: DataFrame, text: str, min_contexts: int, general: float, remove: float) -> DataFrame:
+    """(term, rank): terms whose disclosure of any entity exceeds a threshold."""
+    likely = F.regexp_like(F.col(f"`{text}`"), F.lit(_LIKELY))
+    beside = docs.where(likely).select(F.explode(arrow_udf(_beside, _BESIDE)(F.col(f"`{text}`"))).alias("b")).select("b.*")
+    beside = materialize(docs.sparkSession, beside, "beside")
+    pairs = beside.groupBy("kind", "entity", "term", "context").agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "kind", "entity", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
+    mentions = beside.groupBy("entity").agg(F.sum("first").alias("n_entity"),
+                                            F.count_distinct("context").alias("surroundings"))
     blanks = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit(""))) + 1
     total = F.lit(float(docs.select(F.sum(blanks)).first()[0] or 1))
-    pairs = pairs.where(F.col("contexts") >= min_contexts).join(mentions, "entity").join(counts, "term")
+    pairs = materialize(docs.sparkSession, pairs.join(mentions, "entity").join(term_counts(docs, text), "term"), "pairs")
+    further = F.col("contexts") - 1
+    others = further + F.greatest(F.lit(0), F.col("n") - F.col("n_both"))
+    again = {r["kind"]: r["again"] for r in pairs.where(others > 0).groupBy("kind").agg(F.avg(further / others).alias("again")).collect()}
+    pooled = F.get(F.array(*[F.lit(float(again.get(k, 0))) for k in range(4)]), F.col("kind"))
+    missing = F.greatest(F.lit(0), min_contexts - F.col("contexts"))
+    certain = (F.col("contexts") + missing * pooled) / (F.col("contexts") + missing)
     information = F.log2(total / F.col("n_entity"))
-    disclosure = F.log2(total * F.col("n_both") / (F.col("n") * F.col("n_entity"))) / information
-    return pairs.withColumn("disclosure", disclosure).where(F.col("disclosure") >= general).select(
-        "entity", "term", F.when(F.col("disclosure") >= remove, KINDS.index("name")).otherwise(
-            KINDS.index("term")).cast("int").alias("rank"))
+    disclosure = F.log2(certain * total * F.col("n_both") / (F.col("n") * F.col("n_entity"))) / information
+    rank = F.when(disclosure >= remove, KINDS.index("name")).otherwise(KINDS.index("term"))
+    judged = (F.col("contexts") >= min_contexts) | (F.col("surroundings") < min_contexts)
+    return pairs.where(judged & (disclosure >= general)).groupBy("term").agg(F.max(rank).cast("int").alias("rank"))
+
+
+def _save_terms(terms: DataFrame) -> tuple[str, int]:
+    """Write the terms as sorted arrays; returns their folder and the number of shards."""
+    spark = terms.sparkSession
+    place = urlparse(scratch_path(spark, "terms"))
+    if place.scheme not in ("", "file"):
+        raise ValueError("disclosing terms need a checkpoint folder that workers see as a file system")
+    folder, shards = place.path, int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def save(table: pa.Table) -> pa.Table:
+        term, rank = table.column("term").to_numpy().view(np.uint64), table.column("rank").to_numpy()
+        order = np.argsort(term)
+        save_arrays(folder, int(shard_of(term[:1], shards)[0]), term=term[order], rank=rank[order].astype(np.uint8))
+        return pa.table({"n": pa.array([len(term)], pa.int64())})
+
+    shard = F.shiftright(F.shiftrightunsigned("term", 48) * shards, 16)
+    terms.withColumn("shard", shard).groupBy("shard").applyInArrow(save, "n long").agg(F.sum("n")).collect()
+    return folder, shards
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None = None, min_contexts: int = 3,
@@ -181,21 +224,40 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
 
     Both are arrays of (start, rank, end), where rank is the index in ``KINDS``.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
+    prepare_workers(docs.sparkSession)
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("base", "all")]
-    entities = arrow_udf(_entities, f"base {SPANS}, beside {_BESIDE}")
-    likely = F.coalesce(F.regexp_like(F.col(f"`{text}`"), F.lit(_LIKELY)), F.lit(False))
-    found = docs.where(likely).select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
-                                      entities(F.col(f"`{text}`")).alias("f"))
-    found = materialize(spark, found.select("row", "f.*", F.monotonically_increasing_id().alias("at")), "entities")
-    none = F.array().cast(SPANS)
-    others = docs.where(~likely).select(*[F.col(f"`{c}`") for c in keep], none.alias("base"), none.alias("all"))
-    pairs = materialize(spark, _disclosing(found, docs, text, min_contexts, general, remove), "disclosing")
-    terms = found.select("at", F.explode("beside").alias("b")).select("at", "b.*").join(pairs, ["entity", "term"])
-    terms = terms.groupBy("at").agg(F.collect_set(F.struct("start", "rank", "end")).alias("more"))
-    both = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS))))
-    return found.join(terms, "at", "left").select("row.*", "base", both.alias("all")).unionByName(others)
+    folder, shards = _save_terms(_disclosing(docs, text, min_contexts, general, remove))
+
+    def find(texts: pa.Array) -> pa.Array:
+        base, every = [], []
+        for lo, hi, data, offsets in slices(texts):
+            plain = _spaced(data)
+            starts, ends, first = words(plain, offsets, PUNCTUATION)
+            keys, which = np.unique(stretch_hashes(prefix_hashes(plain), starts, ends), return_inverse=True)
+            rank = look_up(folder, shards, keys, "term", "rank")[0].astype(int)[which]
+            own = texts.slice(lo, hi - lo)
+            hits = [np.flatnonzero(rank[a:b]) + a for a, b in zip(first[:-1], first[1:])] if rank.any() else [()] * (hi - lo)
+            for i, likely in enumerate(pc.match_substring_regex(own, _LIKELY).to_pylist()):
+                entities = entity_spans(own[i].as_py()) if likely else []
+                spans = list(entities)
+                if len(hits[i]):
+                    raw = data[offsets[i]:offsets[i + 1]].tobytes()
+                    at = end = 0
+                    for k in hits[i]:
+                        at += len(raw[end:starts[k] - offsets[i]].decode())
+                        begin, end = at, int(ends[k] - offsets[i])
+                        at += len(raw[starts[k] - offsets[i]:end].decode())
+                        if not any(s < at and begin < e for s, _, e in entities):
+                            spans.append((begin, int(rank[k]), at))
+                base.append(entities)
+                every.append(sorted(spans))
+        kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "rank", "end")]))
+        return pa.StructArray.from_arrays([pa.array([[dict(zip(("start", "rank", "end"), s)) for s in own] for own in x], kind)
+                                           for x in (base, every)], ["base", "all"])
+
+    found = arrow_udf(find, f"base {SPANS}, all {SPANS}")(F.col(f"`{text}`"))
+    return docs.select(*[F.col(f"`{c}`") for c in keep], found.alias("_found")).select(
+        *[F.col(f"`{c}`") for c in keep], "_found.base", "_found.all")
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

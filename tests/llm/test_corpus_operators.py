@@ -121,6 +121,15 @@ def test_a_name_seen_only_with_one_address_is_removed(spark):
     assert found[0] == "mon wrote  to [EMAIL] on monday" and found[10] == "someone wrote on"
 
 
+def test_a_disclosing_name_goes_from_all_documents(spark):
+    rows = [(i, f"{w} wrote Zorro to bob@x.org on {w}day") for i, w in enumerate(["mon", "tues", "wednes", "thurs"])]
+    rows += [(5, "“Zorro”, é zorro’s " + "and so on " * 8 + "bob@x.org")] + [(i, "someone wrote on") for i in range(10, 4000)]
+    rows += [(6, "Zorro"), (7, None), (8, "someone on Quimby ann@y.org wrote on"), (9, "on ann@y.org Quimby someone wrote")]
+    found = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(spark.createDataFrame(rows, DOCS), general=0.85).collect()}
+    assert found[6] in ("", "[TERM]") and found[7] is None and "orro" not in found[5] and found[10] == "someone wrote on"
+    assert "Quimby" not in found[8] + found[9] and found[8].startswith("someone on ")
+
+
 def test_secrets_and_their_places(spark):
     key = "".join(random.Random(5).choice("0123456789abcdef") for _ in range(40))
     rows = [(1, f'ä token = "{key}" then AKIA{"A1" * 8} and PASSWORD: short'), (2, "token=secret: abcdefgh")]
