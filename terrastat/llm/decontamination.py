@@ -7,12 +7,13 @@ window are candidates: their fingerprints are cut into ``RADIUS + 1`` blocks, of
 which at least one must then be equal, so that the look-up by blocks misses none.
 A candidate's place in the document is compared with the whole item by weighted
 Jaccard similarity of their five-word shingles (a shingle that few items have
-weighs more). A passage with so few changed words that it still reaches the least
+weighs more; the counts cover the whole benchmark). A passage with so few changed words that it still reaches the least
 similarity leaves one of the item's windows as it was, and is found for sure.
 
 Letters count in either case, and ASCII punctuation only separates words. Items are
 taken in blocks of bounded size, each against all documents, so that no task and
-not the driver holds more than one block.
+not the driver holds more than one block. The counts of shingles that several items
+have are sorted arrays below the shared checkpoint folder, which workers map into memory.
 
 Defined results: null, empty and shorter texts contain nothing. Items with fewer
 than five words are never found. A document row is listed once per item, at its
@@ -21,7 +22,7 @@ most similar place; equal documents are listed each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import islice
 
@@ -35,6 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from ..session import materialize
 from ..sources.tables import read_table
 from .common import prepare_workers
+from .mapped import look_up, save_table
 from .words import PUNCTUATION, chain, slices, word_hashes
 
 SHINGLE = 5
@@ -74,12 +76,11 @@ def _unchanged_words(words: int, least: float) -> int:
 class ItemIndex:
     """Fingerprints and shingle weights of a block of benchmark items."""
 
-    def __init__(self, hashes: list[np.ndarray], least: float):
+    def __init__(self, hashes: list[np.ndarray], least: float, weigh: Callable[[np.ndarray], np.ndarray]):
         self.shingles = [np.unique(chain(h, SHINGLE)) for h in hashes]
         self.words = [len(h) for h in hashes]
-        known, found_in = np.unique(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]), return_counts=True)
-        self.known, self.weight = known, np.log1p(len(hashes) / found_in)
-        self.other = float(np.log1p(len(hashes)))
+        weights = weigh(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]))
+        self.weights = np.split(weights, np.cumsum([len(s) for s in self.shingles])[:-1])
         rows: dict[int, list[tuple[np.uint64, int, int]]] = {}
         for item, h in enumerate(hashes):
             if len(h) < SHINGLE:
@@ -98,10 +99,6 @@ class ItemIndex:
                 blocks.append((order, first, np.diff(first) > 0))
             self.windows[size] = (prints, item, at, blocks)
 
-    def weights(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weight[at], self.other)
-
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
         """Distinct (item, first word) at which an item would lie, by windows within the radius."""
         sums, found = word_sums(hashes), [np.zeros((0, 2), np.int64)]
@@ -118,10 +115,34 @@ class ItemIndex:
                 found.append(np.stack([item[window[near]], place[near] - at[window[near]]], 1))
         return np.unique(np.concatenate(found), axis=0)
 
-    def similarity(self, item: int, shingles: np.ndarray) -> float:
-        own = self.shingles[item]
-        common = float(self.weights(np.intersect1d(own, shingles, assume_unique=True)).sum())
-        return common / (float(self.weights(own).sum() + self.weights(shingles).sum()) - common)
+    def similarity(self, item: int, shingles: np.ndarray, weights: np.ndarray) -> float:
+        """Weighted Jaccard similarity of an item and a passage, given the passage's shingles and their weights."""
+        shingles, first = np.unique(shingles, return_index=True)
+        _, common, _ = np.intersect1d(self.shingles[item], shingles, assume_unique=True, return_indices=True)
+        shared = float(self.weights[item][common].sum())
+        return shared / (float(self.weights[item].sum() + weights[first].sum()) - shared)
+
+
+def _item_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """The word hashes of each item."""
+    hashes = []
+    for _, _, data, offsets in slices(pc.utf8_lower(texts)):
+        h, first = word_hashes(data, offsets, PUNCTUATION)
+        hashes += [h[a:b] for a, b in zip(first[:-1], first[1:])]
+    return hashes
+
+
+def _shared_shingles(items: DataFrame) -> DataFrame:
+    """(shingle, items): in how many items each shingle stands, if in more than one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.unique(chain(h, SHINGLE)) for h in _item_hashes(batch.column(0))]
+            found, n = np.unique(np.concatenate([*own, np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["shingle", "items"])
+
+    counted = items.select("text").mapInArrow(count, "shingle long, items long")
+    return counted.groupBy("shingle").agg(F.sum("items").alias("items")).where(F.col("items") > 1)
 
 
 def _blocks(items: DataFrame, size: int) -> Iterator[list]:
@@ -140,28 +161,33 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
     kinds = rows.schema["doc_id"].dataType.simpleString(), wanted.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, first_word long"
     item_type = to_arrow_type(wanted.schema["item_id"].dataType)
+    (folder, shards), total = save_table(_shared_shingles(wanted), "shingle", "items"), wanted.count()
+
+    def weigh(shingles: np.ndarray) -> np.ndarray:
+        known, which = np.unique(shingles, return_inverse=True)
+        return np.log1p(total / np.maximum(1, look_up(folder, shards, known, "shingle", "items")[0]))[which]
+
     found = []
     for block in _blocks(wanted, block_items):
         ids, texts = [r["item_id"] for r in block], [r["text"] or "" for r in block]
 
         def search(batches: Iterator[pa.RecordBatch], ids: list = ids, texts: list = texts) -> Iterator[pa.RecordBatch]:
-            hashes = []
-            for _, _, data, offsets in slices(pc.utf8_lower(pa.array(texts, pa.large_string()))):
-                h, first = word_hashes(data, offsets, PUNCTUATION)
-                hashes += [h[a:b] for a, b in zip(first[:-1], first[1:])]
-            index = ItemIndex(hashes, least)
+            index = ItemIndex(_item_hashes(pa.array(texts, pa.large_string())), least, weigh)
             for batch in batches:
                 row, item, score, place = [], [], [], []
                 for lo, _, data, offsets in slices(pc.utf8_lower(batch.column(1))):
                     h, first = word_hashes(data, offsets, PUNCTUATION)
                     best: dict[tuple[int, int], tuple[float, int]] = {}
-                    for i, at in index.candidates(h).tolist():
+                    near = index.candidates(h).tolist()
+                    shingles = chain(h, SHINGLE) if near else h[:0]
+                    weights = weigh(shingles)
+                    for i, at in near:
                         middle = min(max(at + index.words[i] // 2, 0), len(h) - 1)
                         doc = int(np.searchsorted(first, middle, "right")) - 1
                         begin, end = max(at, int(first[doc])), min(at + index.words[i], int(first[doc + 1]))
                         if end - begin < SHINGLE:
                             continue
-                        similarity = index.similarity(i, np.unique(chain(h[begin:end], SHINGLE)))
+                        similarity = index.similarity(i, *(x[begin:end - SHINGLE + 1] for x in (shingles, weights)))
                         if similarity >= least:
                             found_at = (similarity, int(first[doc]) - begin)
                             best[doc, i] = max(best.get((doc, i), found_at), found_at)

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import os
 from functools import cache
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import scratch_path
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -29,6 +35,25 @@ def save_arrays(folder: str, shard: int, **arrays: np.ndarray) -> None:
         os.replace(own, path)
 
 
+def save_table(table: DataFrame, key: str, value: str) -> tuple[str, int]:
+    """Write a table of distinct keys and positive numbers as sorted arrays; returns their folder and the number of shards."""
+    spark = table.sparkSession
+    place = urlparse(scratch_path(spark, key))
+    if place.scheme not in ("", "file"):
+        raise ValueError("sorted arrays need a checkpoint folder that workers see as a file system")
+    folder, shards = place.path, int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def save(rows: pa.Table) -> pa.Table:
+        keys, values = rows.column(key).to_numpy().view(np.uint64), rows.column(value).to_numpy()
+        order = np.argsort(keys)
+        save_arrays(folder, int(shard_of(keys[:1], shards)[0]), **{key: keys[order], value: values[order]})
+        return pa.table({"n": pa.array([len(keys)], pa.int64())})
+
+    shard = F.shiftright(F.shiftrightunsigned(key, 48) * shards, 16)
+    table.select(key, value, shard.alias("shard")).groupBy("shard").applyInArrow(save, "n long").agg(F.sum("n")).collect()
+    return folder, shards
+
+
 @cache
 def _mapped(folder: str, name: str, shards: int) -> list[np.ndarray]:
     """The shards' arrays, mapped into memory; a shard without a file is empty."""

@@ -29,7 +29,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +37,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ..session import materialize, scratch_path
+from ..session import materialize
 from ..sources.tables import read_table
 from .common import prepare_workers
-from .mapped import look_up, save_arrays, shard_of
+from .mapped import look_up, save_table
 from .words import PUNCTUATION, prefix_hashes, slices, stretch_hashes, word_hashes, words
 
 KINDS = ("email", "ip", "card", "phone", "term", "name")
@@ -199,25 +198,6 @@ def _disclosing(docs: DataFrame, text: str, min_contexts: int, general: float, r
     return pairs.where(judged & (disclosure >= general)).groupBy("term").agg(F.max(rank).cast("int").alias("rank"))
 
 
-def _save_terms(terms: DataFrame) -> tuple[str, int]:
-    """Write the terms as sorted arrays; returns their folder and the number of shards."""
-    spark = terms.sparkSession
-    place = urlparse(scratch_path(spark, "terms"))
-    if place.scheme not in ("", "file"):
-        raise ValueError("disclosing terms need a checkpoint folder that workers see as a file system")
-    folder, shards = place.path, int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def save(table: pa.Table) -> pa.Table:
-        term, rank = table.column("term").to_numpy().view(np.uint64), table.column("rank").to_numpy()
-        order = np.argsort(term)
-        save_arrays(folder, int(shard_of(term[:1], shards)[0]), term=term[order], rank=rank[order].astype(np.uint8))
-        return pa.table({"n": pa.array([len(term)], pa.int64())})
-
-    shard = F.shiftright(F.shiftrightunsigned("term", 48) * shards, 16)
-    terms.withColumn("shard", shard).groupBy("shard").applyInArrow(save, "n long").agg(F.sum("n")).collect()
-    return folder, shards
-
-
 def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None = None, min_contexts: int = 3,
                        general: float = 0.9, remove: float = 0.97) -> DataFrame:
     """The kept columns of every document with ``base`` (entities) and ``all`` (entities and disclosing terms).
@@ -226,7 +206,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
     """
     prepare_workers(docs.sparkSession)
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("base", "all")]
-    folder, shards = _save_terms(_disclosing(docs, text, min_contexts, general, remove))
+    folder, shards = save_table(_disclosing(docs, text, min_contexts, general, remove), "term", "rank")
 
     def find(texts: pa.Array) -> pa.Array:
         base, every = [], []

@@ -106,6 +106,22 @@ def test_items_are_found_despite_case_marks_and_a_changed_word(spark):
     assert decontamination.without_items(docs, wanted).count() == len(rows) - 2
 
 
+def test_items_do_not_depend_on_their_block(spark):
+    rng = random.Random(31)
+    template = prose(rng, 22)
+    items = [(i, template + " " + prose(rng, 22)) for i in range(41)]
+    rows = []
+    for i, text in items:
+        words = text.split()
+        words[32] = "changed"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, DOCS)
+    wanted = spark.createDataFrame(items, "item_id bigint, text string").coalesce(1)
+    one, many = ({(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.find_items(
+        docs, wanted, least=0.5, block_items=n).collect()} for n in (100, 20))
+    assert len(one) >= 41 and one == pytest.approx(many)
+
+
 def test_personal_data_is_masked(spark):
     rows = [(1, "mail a.b@c.org, card 4111 1111 1111 1111, call +1 (555) 010-9999 from 10.0.0.1"), (2, "1.2.3.999 x@y")]
     found = pii.mask_personal_data(spark.createDataFrame(rows + odd_rows(random.Random(1)), DOCS)).collect()
