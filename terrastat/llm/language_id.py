@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -87,19 +87,23 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 800,
                   centroids: int = 4) -> LanguageModel:
-    """Fit the centroids on at most about ``per_language`` labelled texts of each language.
+    """Fit the centroids on at most ``per_language`` different labelled texts of each language.
 
-    The sample is chosen by a hash of the text, so it does not depend on how the
-    table is partitioned. Rows without text or label do not count.
+    These are the texts with the smallest hashes, so they do not depend on how the
+    table is partitioned, and copies count once. Rows without text or label do not count.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    known = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+        F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"),
+        F.shiftrightunsigned(F.xxhash64(text), 1).alias("hash"))
+    known = {r["lang"]: r["n"] for r in rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not known:
         return LanguageModel([], np.zeros((0, CELLS), np.float32), np.ones(CELLS, np.float32), np.zeros(21))
-    share = F.create_map(*[F.lit(x) for k, n in known.items() for x in (k, min(1.0, per_language / n))])
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    sample = [(r["lang"], *ngram_counts(r["text"])) for r in picked.orderBy(F.xxhash64("text")).toLocalIterator()]
+    # Hashes are spread evenly: the smallest ones lie below twice their share, and only those are ranked.
+    share = F.create_map(*[F.lit(x) for k, n in known.items() for x in (k, min(1.0, (2 * per_language + 50) / n))])
+    picked = rows.where(F.col("hash") <= share[F.col("lang")] * float(1 << 63)).dropDuplicates(["lang", "hash"])
+    picked = picked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    picked = picked.where(F.col("rank") <= per_language)
+    sample = [(r["lang"], *ngram_counts(r["text"])) for r in picked.orderBy("hash", "lang").toLocalIterator()]
     sample = [x for x in sample if x[2]]
     seen = np.zeros(CELLS)
     for _, counts, _ in sample:

@@ -268,6 +268,17 @@ def test_languages_of_held_out_texts(spark):
     assert all(found[i]["lang_pred"] == "und" and found[i]["rejected"] for i in (900, 901, 902))
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(17)
+    kinds = {"aa": WORDS[:40], "bb": ["".join(p) for p in itertools.product("ptk", "öüy", "sx")]}
+    rows = [(i, " ".join(rng.choices(kinds[k], k=30)), k) for i in range(60) for k in kinds]
+    rows += [(i, "zzz qqq zzz", "aa") for i in range(100, 6000)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, DOCS + ", lang string"), per_language=20)
+    tests = [(i, " ".join(rng.choices(kinds["aa"], k=30))) for i in range(20)]
+    found = language_id.identify_languages(spark.createDataFrame(tests, DOCS), model).collect()
+    assert all(r["lang_pred"] == "aa" and not r["rejected"] and r["score"] > 0.3 for r in found)
+
+
 def test_main_text_of_held_out_layouts(spark):
     words = [prose(random.Random(1), 400) + " It is. So, it was! "]
     model = html_text.fit_field(html_text.labelled_layouts(words, 300))
