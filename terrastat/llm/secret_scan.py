@@ -1,11 +1,11 @@
-r"""Secrets in texts: patterns, and long tokens that look random, in Spark SQL functions only.
+r"""Secrets in texts: patterns, and tokens that look random, in Spark SQL functions only.
 
 Passwords and tokens in assignments, access keys and long hexadecimal strings have
 patterns. A key pasted on its own has none, but its characters follow each other
 differently from those of an ordinary identifier. Two first-order Markov models of
 characters, one of secrets and one of ordinary words, are counted from labelled
-samples; a token whose log-likelihood ratio exceeds a margin is reported as
-``random``. ``labelled_tokens`` takes the samples from the texts themselves: the
+samples; a token of 8 or more characters whose log-likelihood ratio exceeds the
+margin for its length is reported as ``random``. ``labelled_tokens`` takes the samples from the texts themselves: the
 values that patterns find, and the words outside them.
 
 Defined results: a null text is an empty one and holds nothing. Texts without any
@@ -16,6 +16,7 @@ have equal spans.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,14 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}+"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}+"
+TOKEN = r"[A-Za-z0-9+/_=-]{8,}+"
+LONG = 20  # tokens from this length on share one margin
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str, rank: int) -> Column:
-    """Spans of all leftmost matches: the text between them gives their places."""
+def matches(text: Column, pattern: str, rank: int, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Spans of all leftmost matches, or of the wanted ones: the text between them gives their places."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     sized = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: F.struct(
@@ -43,7 +45,9 @@ def matches(text: Column, pattern: str, rank: int) -> Column:
     def add(held: Column, m: Column) -> Column:
         begin = held["at"] + m["gap"]
         own = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), (begin + m["n"]).alias("end"), m["value"].alias("value"))
-        return F.struct((begin + m["n"]).alias("at"), F.concat(held["spans"], F.array(own)).alias("spans"))
+        spans = F.concat(held["spans"], F.array(own))
+        spans = F.when(wanted(m["value"]), spans).otherwise(held["spans"]) if wanted else spans
+        return F.struct((begin + m["n"]).alias("at"), spans.alias("spans"))
 
     return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(sized, start, add, lambda x: x["spans"])).otherwise(
         F.array().cast(SPANS))
@@ -87,22 +91,45 @@ def fit_ratios(labelled: DataFrame) -> list[float]:
     return [round(a - b, 3) for a, b in zip(model(True), model(False))]
 
 
-def random_spans(text: Column, ratios: list[float], margin: float) -> Column:
-    """Spans of long tokens that the model of secrets explains better by ``margin``."""
-    if not ratios:
-        return F.array().cast(SPANS)
+def log_ratio(token: Column, ratios: list[float]) -> Column:
+    """Log-likelihood ratio of a token, secret against ordinary word."""
     table = F.expr(f"array({', '.join(f'{x}D' for x in ratios)})")
+    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1),
+                       lambda a, b: F.get(table, a * len(ALPHABET) + b))
+    return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
+
 
-    def ratio(token: Column) -> Column:
-        codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-        pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1),
-                           lambda a, b: F.get(table, a * len(ALPHABET) + b))
-        return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
+def fit_margins(labelled: DataFrame, ratios: list[float], margin: float = 15.0) -> list[float]:
+    """The margin for each length up to ``LONG``: the one with the fewest errors on labelled tokens not used for ``ratios``.
 
-    return F.filter(matches(text, TOKEN, 3), lambda s: ratio(s["value"]) > margin)
+    Secrets are also cut to each shorter length. ``margin`` holds from ``LONG`` on, and where no secret is labelled.
+    """
+    margins = [margin] * (LONG + 1)
+    if not ratios:
+        return margins
+    most = F.least(F.length("token"), F.lit(LONG - 1))
+    sizes = F.when(F.col("secret"), F.sequence(F.lit(8), most)).otherwise(F.array(F.length("token")))
+    cut = labelled.where(F.length("token") >= 8).where(F.col("secret") | (F.length("token") < LONG))
+    cut = cut.select("secret", "token", F.explode(sizes).alias("n"))
+    counts = cut.groupBy("n", "secret", F.ceil(log_ratio(F.substr("token", F.lit(1), F.col("n")), ratios)).alias("above")).count().collect()
+    for n in {r["n"] for r in counts if r["secret"]}:
+        own = [r for r in counts if r["n"] == n]
+        errors = {m: sum(r["count"] for r in own if r["secret"] != (r["above"] > m)) for m in {r["above"] + k for r in own for k in (-1, 0)}}
+        margins[n] = float(max(errors, key=lambda m: (-errors[m], m)))
+    return margins
+
+
+def random_spans(text: Column, ratios: list[float], margin: float | list[float]) -> Column:
+    """Spans of tokens that the model of secrets explains better by ``margin``, which may be a list by length."""
+    if not ratios:
+        return F.array().cast(SPANS)
+    margins = F.array(*[F.lit(float(m)) for m in (margin if isinstance(margin, list) else [margin])])
+    return matches(text, TOKEN, 3, lambda token: log_ratio(token, ratios) > F.get(
+        margins, F.least(F.length(token), F.size(margins) - 1)))
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", margin: float = 15.0) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", margin: float | list[float] = 15.0) -> DataFrame:
     """Add ``base`` (pattern spans) and ``all`` (with random tokens outside them) to each document."""
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("base", "all", "_likely")]
@@ -121,7 +148,9 @@ def span_text(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and spans of the secrets in every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = find_secrets(docs, fit_ratios(labelled_tokens(docs)))
+    labelled, held_out = labelled_tokens(docs), F.pmod(F.xxhash64("token"), F.lit(5)) == 0
+    ratios = fit_ratios(labelled.where(~held_out))
+    found = find_secrets(docs, ratios, margin=fit_margins(labelled.where(held_out), ratios))
     counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"),
                         span_text(F.col("all")).alias("spans"))

@@ -169,6 +169,19 @@ def test_random_tokens_are_told_from_words(spark):
     assert [found[i] for i in range(40)] == [1] * 20 + [0] * 20
 
 
+def test_short_random_tokens_are_found(spark):
+    rng = random.Random(16)
+    secrets = ["".join(rng.choice(secret_scan.ALPHABET[:62]) for _ in range(32)) for _ in range(200)]
+    labelled = [(s, True) for s in secrets] + [("".join(rng.sample(WORDS, rng.randint(3, 6))), False) for _ in range(400)]
+    first, second = (spark.createDataFrame(labelled[i::2], "token string, secret boolean") for i in (0, 1))
+    ratios = secret_scan.fit_ratios(first)
+    margins = secret_scan.fit_margins(second, ratios)
+    tokens = ["".join(rng.choice(secret_scan.ALPHABET[:62]) for _ in range(n)) for n in range(10, 20)]
+    rows = list(enumerate(f"see {t} here" for t in tokens + ["".join(rng.sample(WORDS, 4)) for _ in range(10)]))
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, DOCS), ratios, margin=margins).collect()
+    assert [len(r["all"]) for r in sorted(found, key=lambda r: r["doc_id"])] == [1] * 10 + [0] * 10
+
+
 def test_fingerprints_estimate_similarity(spark):
     rng = random.Random(9)
     base = prose(rng, 300).split()
