@@ -85,6 +85,13 @@ def prefix_hashes(data: np.ndarray, fold_case: bool = True) -> np.ndarray:
     return sums
 
 
+def sequence_sums(values: np.ndarray) -> np.ndarray:
+    """The same sums for a sequence of 64-bit values, such as the hashes of words."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
 def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the stretches [start, end)."""
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
