@@ -29,60 +29,8 @@ from pyspark.sql.window import Window
 from ..session import materialize
 from ..sources.tables import read_table
 from .common import prepare_workers, with_struct
-from .words import prefix_hashes, slices, stretch_hashes, words
-
-MAX_CACHED_WORDS = 250_000
-
-
-class WordTokenizer:
-    """Token ids of texts by a tokenizer that drops white space.
-
-    Such a tokenizer never joins what white space separates, so that each
-    distinct word is encoded once and texts are put together from its ids.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.keys, self.starts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        if len(self.keys) + len(keys) > MAX_CACHED_WORDS:
-            self._clear()
-        encoded = [x.ids for i in range(0, len(texts), 500)  # encodings take far more memory than their ids
-                   for x in self.tokenizer.encode_batch_fast(texts[i:i + 500], add_special_tokens=False)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        starts = len(self.ids) + np.cumsum(counts) - counts
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in encoded for i in x), np.uint32, counts.sum())])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.starts, self.counts = (np.concatenate(x)[order] for x in ((self.starts, starts), (self.counts, counts)))
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts of a slice, and where each text's ids begin (one more entry than texts)."""
-        begins, ends, first = words(data, offsets)
-        if not len(begins):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        keys, at, which = np.unique(stretch_hashes(prefix_hashes(data, fold_case=False), begins, ends),
-                                    return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.keys, assume_unique=True)
-        if np.any(new) and len(self.keys) + np.count_nonzero(new) > MAX_CACHED_WORDS:
-            self._clear()
-            new[:] = True
-        if np.any(new):
-            raw = data.tobytes()
-            self._learn(keys[new], [raw[s:e].decode() for s, e in zip(begins[at[new]].tolist(), ends[at[new]].tolist())])
-        place = np.searchsorted(self.keys, keys)[which]
-        counts = self.counts[place]
-        total = np.concatenate([[0], np.cumsum(counts)])
-        gather = np.arange(total[-1]) + np.repeat(self.starts[place] - total[:-1], counts)
-        return self.ids[gather], total[first]
+from .tokens import SLICE_BYTES, TextEncoder
+from .words import slices
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0, text: str = "text",
@@ -95,10 +43,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id:
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        encoder = TextEncoder(definition, "words")
         for batch in batches:
-            for lo, hi, data, offsets in slices(batch.column(1)):
-                ids, first = tokenizer.encode(data, offsets)
+            for lo, hi, data, offsets in slices(batch.column(1), SLICE_BYTES):
+                ids, first = encoder.encode(data, offsets)
                 row, piece, start, length, crc = [], [], [], [], []
                 for i in range(hi - lo):
                     own = np.append(ids[first[i]:first[i + 1]], np.uint32(end_id)).astype("<u4")
