@@ -2,15 +2,16 @@
 
 A phrase is frequent only if the phrases without its first and without its last
 word are. A sample of the texts proposes phrases that may be frequent. A full pass
-then counts exactly all words, the proposed phrases and their negative border: those
-that were not proposed although both of their parts were. Where a phrase of the
-border turns out frequent, longer ones may have been overlooked. Another pass then
-counts what such phrases admit, and what that admits in turn, up to the longest
-length, which closes the search. The sample therefore decides whether that pass is
-needed, never what is found.
+then counts all words, the proposed phrases and their negative border: those that
+were not proposed although both of their parts were. Where a phrase of the border
+turns out frequent, longer ones may have been overlooked. A last pass counts what
+such phrases admit, and what that admits in turn, up to the longest length, which
+closes the search; it also gives the phrases found so far their text. The sample
+therefore decides how much is left for the last pass, never what is found.
 
-Proposals are held as a table of bits, one per hash value, of a fixed size. Two
-phrases that share a bit only cause counts that prove unnecessary.
+The first counts go by hashes, and sets of phrases are held as a table of bits,
+one per value of a hash, of a fixed size. Phrases that share a hash or a bit only
+cause counts that prove unnecessary, for the last pass counts texts.
 
 Texts are cut into pieces at punctuation and line ends; A-Z count as a-z. The score
 of a phrase is its count times the number of words, over the product of the counts
@@ -38,13 +39,15 @@ from .common import prepare_workers
 from .words import mix, prefix_hashes, slices, stretch_hashes, words
 
 LONGEST = 5
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _BITS = 27
 _PIECE_END = np.zeros(256, bool)
 _PIECE_END[[*b".,;:!?\n\x0b\x0c\r"]] = True
 _APART = _PIECE_END.copy()
 _APART[[9, 32]] = True
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
+#: Hashes are counted by their leading 40 bits; the rest would only make rows longer.
+_COUNTED = np.uint64(2**64 - 2**24)
 _COUNTS = "lang string, phrase string, words int, n long"
 
 
@@ -125,70 +128,54 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
             yield _Slice(data, offsets, batch.column(0).slice(lo, hi - lo))
 
 
-def _sampled_hashes(texts: DataFrame) -> DataFrame:
-    """(hash, n) of all phrases short enough to be part of another."""
+def _count_hashes(texts: DataFrame, longest: int, proposed: Proposals | None = None) -> DataFrame:
+    """(hash, n) of all phrases, or of those whose parts are proposed."""
+    table = proposed and texts.sparkSession.sparkContext.broadcast(proposed.table)
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            found = [h[whole] for _, h, whole in part.phrases(LONGEST - 1)]
-            if found:
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["hash", "n"])
-
-    return texts.mapInArrow(hashes, "hash long, n long")
-
-
-def _whole_hashes(phrases: DataFrame) -> DataFrame:
-    """(hash, known) of phrases given as texts of their own; the same hashes as within any text."""
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        admitted = table and Proposals(table.value)
         for part in _slices(batches):
-            length = np.bincount(part.text_of)
-            begin = np.cumsum(length) - length
-            keys = np.zeros(len(length), np.uint64)
-            for k, h, _ in part.phrases():
-                keys[length == k] = h[begin[length == k]]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["hash"])
+            found, known = [np.zeros(0, np.uint64)], None
+            for k, hashes, whole in part.phrases(longest):
+                if admitted:
+                    if k > 1:
+                        whole &= known[:-1] & known[1:]
+                    known = admitted.hold(hashes)
+                found.append(hashes[whole] & _COUNTED)
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["hash", "n"])
 
-    return phrases.select("lang", "phrase").mapInArrow(hashes, "hash long")
+    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _count(texts: DataFrame, proposed: Proposals, counted: Proposals | None) -> DataFrame:
-    """Exact counts of all phrases whose parts are proposed.
+def _count_phrases(texts: DataFrame, frequent: Proposals, proposed: Proposals) -> DataFrame:
+    """Exact counts of the phrases with frequent hashes, and of all that these admit and the proposals did not.
 
-    A first pass also counts all words; a phrase of no words has their sum. A pass after one with the proposals
-    ``counted`` leaves out what that counted, and takes what it counts itself for proposed as well.
+    A phrase of no words has the number of all words of its language.
     """
     spark = texts.sparkSession
-    new = spark.sparkContext.broadcast(proposed.table)
-    old = spark.sparkContext.broadcast(counted.table) if counted else None
+    tables = [spark.sparkContext.broadcast(x.table) for x in (frequent, proposed)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        admitted, done = Proposals(new.value), Proposals(old.value) if old else None
+        frequent, proposed = (Proposals(t.value) for t in tables)
         for part in _slices(batches):
-            keys, at, sizes = [], [], []
-            for k, hashes, fresh in part.phrases():
-                if k > 1:
-                    fresh &= open_[:-1] & open_[1:]
-                if done:
-                    fresh &= ~(before[:-1] & before[1:]) if k > 1 else False
-                    before = done.hold(hashes)
-                open_ = admitted.hold(hashes) | fresh if done else admitted.hold(hashes)
-                found = np.flatnonzero(fresh)
+            keys, at, sizes, known, before = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)], None, None
+            for k, hashes, whole in part.phrases():
+                often, held = frequent.hold(hashes), proposed.hold(hashes)
+                new = whole & known[:-1] & known[1:] & ~(before[:-1] & before[1:]) if k > 1 else np.zeros(len(hashes), bool)
+                known, before = often | held | new, held
+                found = np.flatnonzero(whole & often | new)
                 keys.append(hashes[found])
                 at.append(found)
                 sizes.append(np.full(len(found), k))
-            if not keys:
-                continue
             _, one, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
             at, sizes = np.concatenate(at)[one], np.concatenate(sizes)[one]
-            lang = part.names.take(pa.array(part.lang[at]))
-            yield pa.RecordBatch.from_arrays([lang, part.texts(at, sizes), pa.array(sizes, pa.int32()), pa.array(n)],
-                                             ["lang", "phrase", "words", "n"])
-            if not done:
-                total = np.bincount(part.lang, minlength=len(part.names))
-                yield pa.RecordBatch.from_arrays([part.names, pa.array([""] * len(total)), pa.array(total * 0, pa.int32()),
-                                                  pa.array(total)], ["lang", "phrase", "words", "n"])
+            total = np.bincount(part.lang, minlength=len(part.names))
+            for columns in ((part.names.take(pa.array(part.lang[at])), part.texts(at, sizes), sizes, n),
+                            (part.names, pa.array([""] * len(total), pa.string()), total * 0, total)):
+                lang, phrase, size, n = columns
+                yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(size, pa.int32()), pa.array(n, pa.int64())],
+                                                 ["lang", "phrase", "words", "n"])
 
     return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
@@ -202,17 +189,11 @@ def frequent_phrases(docs: DataFrame, at_least: int = 100, share: float = 1 / 16
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    sampled = _sampled_hashes(texts.sample(share, seed=11)).groupBy("hash").agg(F.sum("n").alias("n"))
+    sampled = _count_hashes(texts.sample(share, seed=11), LONGEST - 1)
     proposed = Proposals.of(sampled.where(F.col("n") >= max(2, at_least * share / 4)))
-
-    def often(counts: DataFrame) -> DataFrame:
-        return materialize(spark, counts.where((F.col("n") >= at_least) | (F.col("words") == 0)), "phrases")
-
-    found = often(_count(texts, proposed, None))
-    wider = proposed | Proposals.of(_whole_hashes(found.where(F.col("words").between(1, LONGEST - 1))))
-    if np.array_equal(wider.table, proposed.table):
-        return found
-    return found.unionByName(often(_count(texts, wider, proposed)))
+    frequent = Proposals.of(_count_hashes(texts, LONGEST, proposed).where(F.col("n") >= at_least))
+    found = _count_phrases(texts, frequent, proposed).where((F.col("n") >= at_least) | (F.col("words") == 0))
+    return materialize(spark, found, "phrases")
 
 
 def _joined(begin: Column | int, length: Column) -> Column:
@@ -232,9 +213,11 @@ def score_phrases(frequent: DataFrame) -> DataFrame:
                        _joined(F.col("cut") + 1, F.col("words") - F.col("cut")).alias("right"))
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("a").alias(name)), ["lang", side])
-    total = frequent.where("words = 0").select("lang", "n")
+    salts = int(frequent.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # spread the phrases of a language
+    total = frequent.where("words = 0").select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("part"))
     value = F.expr(f"(cast(a as {wide}) * cast(n as {wide}) * 1000) div (cast(l as {wide}) * cast(r as {wide}))")
-    cuts = cuts.join(total, "lang").withColumn("score", value)
+    cuts = cuts.withColumn("part", F.pmod(F.hash("phrase"), F.lit(salts)))
+    cuts = cuts.join(total, ["lang", "part"]).withColumn("score", value)
     best = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
     # A phrase that a much longer one always holds is also always held by one with a single word more.
     held = long.where("words > 2").select("lang", "a", F.explode(F.array(
