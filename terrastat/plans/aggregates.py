@@ -1,9 +1,8 @@
 """Aggregation of listings to supports (zones, parishes, grid cells) and their summaries.
 
-Every per-unit statistic is one grouped aggregate.  Exact medians and
-quartiles use Spark's exact ``percentile`` (linear interpolation at
-p·(n − 1)); the approximate variant uses the mergeable ``percentile_approx``
-sketch, which bounds the memory a very large zone needs.
+Every per-unit statistic is one grouped aggregate.  Medians and quartiles are
+exact for zones of any size (``functions.quantiles``); the approximate variant
+uses the mergeable ``percentile_approx`` sketch, which needs one pass only.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.projection import valid_point
-from ..functions.stats import pct
+from ..functions.quantiles import pct, summarise
 from ..operators import spatial_join as J
 from ..operators.listings import (is_fallback_match, is_sale, valid_listings, with_metric_point)
 from ..sources.tables import Layers
@@ -27,7 +26,7 @@ def _union(dfs):
 
 def support_aggregate_of(listings: DataFrame, key: str = "zone_id") -> DataFrame:
     v = valid_listings(listings).withColumn("_fb", is_fallback_match().cast("double"))
-    g = v.groupBy(key).agg(
+    g = v.transform(summarise, [key],
         F.count(F.lit(1)).alias("n"),
         F.avg("price_eur").alias("mean_price"), pct("price_eur", 0.5).alias("median_price"),
         pct("u", 0.5).alias("median_unit_price"), F.avg("u").alias("mean_unit_price"),
@@ -59,7 +58,7 @@ def category_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_summary_of(listings: DataFrame, by: list[str]) -> DataFrame:
     v = valid_listings(listings).withColumn("_sale", is_sale().cast("double"))
-    return v.groupBy(*by).agg(
+    return v.transform(summarise, by,
         F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("median_unit_price"),
         F.avg("u").alias("mean_unit_price"), F.avg("_sale").alias("sale_share"))
 
@@ -71,7 +70,7 @@ def group_summary(spark: SparkSession, folder: str) -> DataFrame:
 def attach_to_support_of(listings: DataFrame, zones: DataFrame) -> DataFrame:
     v = valid_listings(listings).where(F.col("zone_id").isNotNull()) \
         .withColumn("_fb", is_fallback_match().cast("double"))
-    agg = v.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("median_unit_price"),
+    agg = v.transform(summarise, ["zone_id"], F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("median_unit_price"),
                                    F.avg("_fb").alias("fallback_share"))
     j = zones.select("zone_id").join(agg, "zone_id", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
@@ -108,7 +107,7 @@ def multi_support_aggregate_of(listings: DataFrame, zones: DataFrame, parishes:
     sq_rows = v.join(sq, "fid").select(F.lit(f"sq{int(cell)}").alias("support"),
                                        F.col("cell_id").alias("support_id"), "u", "listing_year")
     rows = _union([zone_rows, parish_rows, sq_rows])
-    return rows.groupBy("support", "support_id").agg(
+    return rows.transform(summarise, ["support", "support_id"],
         F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("median_unit_price"),
         F.min("listing_year").alias("min_year"), F.max("listing_year").alias("max_year"))
 
@@ -120,7 +119,7 @@ def multi_support_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 def _coverage_row(units: DataFrame, agg: DataFrame, key: str, name: str) -> DataFrame:
     j = units.select(key).distinct().join(agg, key, "left")
-    return j.agg(
+    return j.transform(summarise, [],
         F.count(F.lit(1)).alias("units"), F.count_if(F.col("n").isNull()).alias("empty"),
         F.count_if(F.col("n") < 3).alias("lt3"), F.count_if(F.col("n") < 5).alias("lt5"),
         F.count_if(F.col("n") < 10).alias("lt10"), pct("med", 0.5).alias("median_of_medians"),
@@ -130,10 +129,10 @@ def _coverage_row(units: DataFrame, agg: DataFrame, key: str, name: str) -> Data
 
 def support_coverage_of(listings: DataFrame, zones: DataFrame, parishes: DataFrame) -> DataFrame:
     base = valid_listings(listings)
-    zagg = base.where(F.col("zone_id").isNotNull()).groupBy("zone_id").agg(
+    zagg = base.where(F.col("zone_id").isNotNull()).transform(summarise, ["zone_id"],
         F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("med"))
     v = _valid_points(listings)
-    pagg = v.join(parish_of_points(v, parishes), "fid").groupBy("parish_code").agg(
+    pagg = v.join(parish_of_points(v, parishes), "fid").transform(summarise, ["parish_code"],
         F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("med"))
     return _coverage_row(zones.where(F.col("geom").isNotNull()), zagg, "zone_id", "zone").unionByName(
         _coverage_row(parishes, pagg, "parish_code", "parish"))
@@ -146,14 +145,14 @@ def support_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def support_comparison_of(listings: DataFrame, parishes: DataFrame) -> DataFrame:
     base = valid_listings(listings)
-    point = base.agg(F.count(F.lit(1)).alias("units"), pct("u", 0.5).alias("value")) \
+    point = base.transform(summarise, [], F.count(F.lit(1)).alias("units"), pct("u", 0.5).alias("value")) \
         .select(F.lit("point").alias("level"), "units", "value")
-    zmed = base.where(F.col("zone_id").isNotNull()).groupBy("zone_id").agg(pct("u", 0.5).alias("m"))
-    zone = zmed.agg(F.count(F.lit(1)).alias("units"), pct("m", 0.5).alias("value")) \
+    zmed = base.where(F.col("zone_id").isNotNull()).transform(summarise, ["zone_id"], pct("u", 0.5).alias("m"))
+    zone = zmed.transform(summarise, [], F.count(F.lit(1)).alias("units"), pct("m", 0.5).alias("value")) \
         .select(F.lit("zone").alias("level"), "units", "value")
     v = _valid_points(listings)
-    pmed = v.join(parish_of_points(v, parishes), "fid").groupBy("parish_code").agg(pct("u", 0.5).alias("m"))
-    parish = pmed.agg(F.count(F.lit(1)).alias("units"), pct("m", 0.5).alias("value")) \
+    pmed = v.join(parish_of_points(v, parishes), "fid").transform(summarise, ["parish_code"], pct("u", 0.5).alias("m"))
+    parish = pmed.transform(summarise, [], F.count(F.lit(1)).alias("units"), pct("m", 0.5).alias("value")) \
         .select(F.lit("parish").alias("level"), "units", "value")
     return _union([point, zone, parish]).select("level", F.col("units").cast("bigint"), "value")
 
@@ -167,7 +166,7 @@ def scenario_rows(listings: DataFrame, one_year: int = 2022, min_rows: int = 30)
     """Valid listings under each robustness scenario, keyed by ``scenario``."""
     base = valid_listings(listings).select("fid", "zone_id", "u", "zone_match_method", "business_type",
                                            "listing_year")
-    q = base.agg(pct("u", 0.01).alias("p1"), pct("u", 0.99).alias("p99"), pct("u", 0.05).alias("p5"),
+    q = base.transform(summarise, [], pct("u", 0.01).alias("p1"), pct("u", 0.99).alias("p99"), pct("u", 0.05).alias("p5"),
                  pct("u", 0.95).alias("p95"), pct("u", 0.25).alias("q1"), pct("u", 0.75).alias("q3"))
     b = base.crossJoin(q)
     iqr = F.col("q3") - F.col("q1")
@@ -190,7 +189,7 @@ def scenario_rows(listings: DataFrame, one_year: int = 2022, min_rows: int = 30)
 
 def scenario_aggregates_of(listings: DataFrame) -> DataFrame:
     rows = scenario_rows(listings).where(F.col("zone_id").isNotNull())
-    return rows.groupBy("scenario", "zone_id").agg(F.count(F.lit(1)).alias("n"),
+    return rows.transform(summarise, ["scenario", "zone_id"], F.count(F.lit(1)).alias("n"),
                                                    pct("u", 0.5).alias("median_unit_price"))
 
 
@@ -221,9 +220,9 @@ def top_row_influence_of(listings: DataFrame) -> DataFrame:
     top2 = v.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
     tops = top2.groupBy("zone_id").agg(F.sum(F.when(F.col("_r") == 1, F.col("u"))).alias("t1"),
                                       F.sum("u").alias("t2"))
-    totals = v.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"), F.sum("u").alias("s"),
+    totals = v.transform(summarise, ["zone_id"], F.count(F.lit(1)).alias("n"), F.sum("u").alias("s"),
                                      pct("u", 0.5).alias("med"))
-    rest = v.join(top2.select("fid"), "fid", "left_anti").groupBy("zone_id").agg(pct("u", 0.5).alias("med2"))
+    rest = v.join(top2.select("fid"), "fid", "left_anti").transform(summarise, ["zone_id"], pct("u", 0.5).alias("med2"))
     j = totals.join(tops, "zone_id").join(rest, "zone_id", "left")
     med2 = F.when(F.col("n") > 2, F.col("med2"))
     drop = 100 * (F.col("med") - med2) / F.col("med")
@@ -240,7 +239,7 @@ def top_row_influence(spark: SparkSession, folder: str) -> DataFrame:
 
 def distribution_tables_of(listings: DataFrame, bins: int = 20, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
     v = valid_listings(listings).select("u")
-    r = v.agg(pct("u", lower).alias("lo"), pct("u", upper).alias("hi"))
+    r = v.transform(summarise, [], pct("u", lower).alias("lo"), pct("u", upper).alias("hi"))
     j = v.crossJoin(r)
     width = (F.col("hi") - F.col("lo")) / bins
     raw = F.floor((F.col("u") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1

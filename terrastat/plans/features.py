@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.projection import point_to_metric, to_metric, valid_point
+from ..functions.quantiles import pct, summarise
 from ..session import materialize, scratch_path
 from ..sources.tables import Layers
 from .aggregates import parish_of_points
@@ -131,8 +132,8 @@ def model_table_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct labels (first eight sorted) and outcome statistics of the listing model table."""
     k = kept_listings(Layers(spark, folder).listings).withColumn("y", F.log("price_eur"))
     k = materialize(spark, k.select("y", *SUMMARY_COLUMNS), "model-table-summary")
-    ys = k.agg(F.count(F.lit(1)).alias("rows"), F.avg("y").alias("m"), F.percentile("y", F.lit(0.5)).alias("md"),
-               F.count_if(F.col("y").isNull()).alias("miss")).first()
+    ys = k.transform(summarise, [], F.count(F.lit(1)).alias("rows"), F.avg("y").alias("m"), pct("y", 0.5).alias("md"),
+                     F.count_if(F.col("y").isNull()).alias("miss")).first()
     rows = []
     for c in SUMMARY_COLUMNS:
         d = k.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("v")).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.projection import valid_point
-from ..functions.stats import quantile_columns
+from ..functions.quantiles import quantile_columns, summarise
 from ..functions.text import slug
 from ..operators.listings import is_valid_listing, valid_listings
 from ..sources.tables import Layers
@@ -32,7 +32,7 @@ def log_positive(spark: SparkSession, folder: str) -> DataFrame:
 
 def _global_quantiles(df: DataFrame, col: str, probs: dict[str, float]) -> DataFrame:
     aggs, outs, _ = quantile_columns(col, probs)
-    return df.agg(*aggs).select(*outs)
+    return df.transform(summarise, [], *aggs).select(*outs)
 
 
 def iqr_flags(df: DataFrame, col: str, m: float = 1.5, out: str = "flag") -> DataFrame:
@@ -91,7 +91,7 @@ def winsorize_columns(df: DataFrame, cols: list[str], lower: float = 0.01, upper
         a, o, _ = quantile_columns(c, {f"_lo_{c}": lower, f"_hi_{c}": upper})
         aggs += a
         outs += o
-    bounds = df.agg(*aggs).select(*outs)
+    bounds = df.transform(summarise, [], *aggs).select(*outs)
     j = df.crossJoin(bounds)
     for c in cols:
         lo, hi, v = F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col(c)

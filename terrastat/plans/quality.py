@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions import geometry as G
 from ..functions.projection import point_to_metric, valid_point
-from ..functions.stats import quantile_columns
+from ..functions.quantiles import quantile_columns, summarise
 from ..operators import spatial_join as J
 from ..sources.tables import Layers
 
@@ -87,7 +87,7 @@ def sign_profile_of(df: DataFrame, columns: list[str]) -> DataFrame:
     for c in columns:
         col = F.col(c)
         aggs, outs, tmp = quantile_columns(c, {"median": 0.5})
-        a = df.agg(
+        a = df.transform(summarise, [],
             F.count_if(col > 0).alias("positive"), F.count_if(col == 0).alias("zero"),
             F.count_if(col < 0).alias("negative"), F.count_if(col.isNull() | (col <= 0)).alias("npm"),
             F.min(col).alias("min"), F.max(col).alias("max"), *aggs)
@@ -110,8 +110,8 @@ def numeric_summary_of(df: DataFrame, columns: list[str]) -> DataFrame:
         col = F.col(c).cast("double")
         d = df.select(col.alias("v"))
         aggs, outs, tmp = quantile_columns("v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-        a = d.agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
-                  F.stddev_samp("v").alias("sd"), F.min("v").alias("min"), F.max("v").alias("max"), *aggs)
+        a = d.transform(summarise, [], F.count("v").alias("count"), F.avg("v").alias("mean"),
+                        F.stddev_samp("v").alias("sd"), F.min("v").alias("min"), F.max("v").alias("max"), *aggs)
         a = a.select(F.lit(c).alias("column_name"), F.col("count").cast("bigint"), "mean",
                      F.when(F.col("count") >= 2, F.col("sd")).alias("sd"), "min", *outs, "max")
         parts.append(a.withColumn("iqr", F.col("q3") - F.col("q1")))
@@ -201,8 +201,8 @@ def coordinate_quality_summary_of(listings: DataFrame) -> DataFrame:
     largest = piles.agg(F.max("c").cast("double").alias("value")) \
         .select(F.lit("largest_pile").alias("metric"), F.lit(None).cast("string").alias("detail"), "value")
     aggs, outs, _ = quantile_columns("zone_match_distance_m", {"med": 0.5})
-    scal = listings.agg(F.count_distinct("zone_id").cast("double").alias("zones_seen"),
-                        F.max("zone_match_distance_m").alias("fmax"), *aggs).select("zones_seen", "fmax", *outs)
+    scal = listings.transform(summarise, [], F.count_distinct("zone_id").cast("double").alias("zones_seen"),
+                              F.max("zone_match_distance_m").alias("fmax"), *aggs).select("zones_seen", "fmax", *outs)
     sc = scal.selectExpr("stack(3, 'zones_seen', zones_seen, 'fallback_max_distance_m', fmax, "
                          "'fallback_median_distance_m', med) as (metric, value)") \
         .select("metric", F.lit(None).cast("string").alias("detail"), "value")

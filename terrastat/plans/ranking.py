@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import pct
+from ..functions.quantiles import pct, summarise
 from ..operators.listings import valid_listings
 from ..sources.tables import Layers
 from .aggregates import category_mix_of
@@ -21,7 +21,7 @@ from .prepare import PRICE_TARGETS
 
 def zone_medians(listings: DataFrame, min_n: int = 3) -> DataFrame:
     v = valid_listings(listings).where(F.col("zone_id").isNotNull())
-    g = v.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("median_unit_price"),
+    g = v.transform(summarise, ["zone_id"], F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("median_unit_price"),
                                  pct("price_eur", 0.5).alias("median_price"))
     return g.where(F.col("n") >= min_n)
 
@@ -71,7 +71,7 @@ def rank_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_value_candidates_of(listings: DataFrame, min_n: int = 3, q: float = 0.8, top_n: int = 12) -> DataFrame:
     z = zone_medians(listings, min_n)
-    th = z.agg(pct("median_price", q).alias("p_price"), pct("median_unit_price", q).alias("p_unit"))
+    th = z.transform(summarise, [], pct("median_price", q).alias("p_price"), pct("median_unit_price", q).alias("p_unit"))
     j = z.crossJoin(th)
     hp = F.col("median_price") >= F.col("p_price")
     hu = F.col("median_unit_price") >= F.col("p_unit")
@@ -115,7 +115,7 @@ def top_quintile_profile_of(listings: DataFrame, min_n: int = 3, q: float = 0.8,
                             n_shares: int = 3) -> DataFrame:
     """Top zones at or above the q-quantile of zone median price, with their largest shares."""
     z = zone_medians(listings, min_n)
-    th = z.agg(pct("median_price", q).alias("_p"))
+    th = z.transform(summarise, [], pct("median_price", q).alias("_p"))
     top = (z.crossJoin(th).where(F.col("median_price") >= F.col("_p"))
            .orderBy(F.desc("median_price"), F.asc("zone_id")).limit(top_n))
     w = Window.orderBy(F.desc("median_price"), F.asc("zone_id"))
@@ -153,18 +153,18 @@ def candidate_diagnostics_of(listings: DataFrame, min_n: int = 3, q: float = 0.8
     """
     cand = high_value_candidates_of(listings, min_n, q)
     v = valid_listings(listings).where(F.col("zone_id").isNotNull())
-    g = v.groupBy("zone_id").agg(
+    g = v.transform(summarise, ["zone_id"],
         F.count(F.lit(1)).alias("_n"), F.avg(F.log("u")).alias("mean_log_unit_price"),
-        F.percentile("u", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_uq"),
-        F.percentile("area_living_m2", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_aq"))
+        pct("u", [0.25, 0.5, 0.75]).alias("_uq"),
+        pct("area_living_m2", [0.25, 0.5, 0.75]).alias("_aq"))
     g = g.where(F.col("_n") >= min_n)
     iqr = F.col("_uq")[2] - F.col("_uq")[0]
     fences = g.select("zone_id", (F.col("_uq")[0] - 1.5 * iqr).alias("_lo"), (F.col("_uq")[2] + 1.5 * iqr).alias("_hi"))
     trimmed = (v.join(fences, "zone_id")
                .where((F.col("_hi") <= F.col("_lo")) | F.col("u").between(F.col("_lo"), F.col("_hi")))
-               .groupBy("zone_id").agg(pct("u", 0.5).alias("median_wo_outliers")))
+               .transform(summarise, ["zone_id"], pct("u", 0.5).alias("median_wo_outliers")))
     z = g.join(trimmed, "zone_id", "left")
-    th = z.agg(pct("mean_log_unit_price", q).alias("q_log"), pct("median_wo_outliers", q).alias("q_trim")).first()
+    th = z.transform(summarise, [], pct("mean_log_unit_price", q).alias("q_log"), pct("median_wo_outliers", q).alias("q_trim")).first()
     mix = category_mix_of(listings).select("zone_id", "dominant_share")
     out = cand.join(z, "zone_id", "left").join(mix, "zone_id", "left")
     area_spread = (F.col("_aq")[2] - F.col("_aq")[0]) / F.col("_aq")[1]

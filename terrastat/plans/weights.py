@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..functions.stats import pct
+from ..functions.quantiles import pct, summarise
 from ..operators import components as C
 from ..operators import neighbors as N
 from ..operators import weights as W
@@ -80,7 +80,7 @@ def row_standardize(spark: SparkSession, folder: str) -> DataFrame:
 def model_zone_ids(listings: DataFrame, min_n: int = 3) -> DataFrame:
     """Stored zone ids with at least ``min_n`` valid listings, with v = ln(median unit price)."""
     v = valid_listings(listings).where(F.col("zone_id").isNotNull())
-    g = v.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("_med"))
+    g = v.transform(summarise, ["zone_id"], F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("_med"))
     return g.where(F.col("n") >= min_n).select("zone_id", "n", F.log("_med").alias("v"))
 
 
@@ -112,7 +112,7 @@ def zone_degrees(zones: DataFrame, edges: DataFrame) -> DataFrame:
 
 def degree_summary(degrees: DataFrame) -> DataFrame:
     """min, quartiles, mean, sd, max and island share of a degree column."""
-    return degrees.agg(
+    return degrees.transform(summarise, [],
         F.min("degree").alias("min"), pct("degree", 0.25).alias("q1"), pct("degree", 0.5).alias("median"),
         pct("degree", 0.75).alias("q3"), F.avg("degree").alias("mean"), F.stddev_samp("degree").alias("sd"),
         F.max("degree").alias("max"), F.avg((F.col("degree") == 0).cast("double")).alias("island_share"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import pct, summarise
 from ..operators import neighbors as N
 from ..operators import weights as W
 from ..operators.listings import is_apartment, is_fallback_match, is_new_preservation, valid_listings
@@ -36,11 +37,11 @@ def zone_table(listings: DataFrame, min_n: int = 3) -> DataFrame:
     v = (v.withColumn("_new", is_new_preservation().cast("double"))
          .withColumn("_apt", is_apartment().cast("double"))
          .withColumn("_fb", is_fallback_match().cast("double")))
-    g = v.groupBy(F.col("zone_id").alias("id")).agg(
+    g = v.transform(summarise, [F.col("zone_id").alias("id")],
         F.count(F.lit(1)).alias("n"),
-        F.percentile("u", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_uq"),
-        F.percentile("price_eur", F.lit(0.5)).alias("median_price"),
-        F.percentile("area_living_m2", F.lit(0.5)).alias("median_area"),
+        pct("u", [0.25, 0.5, 0.75]).alias("_uq"),
+        pct("price_eur", 0.5).alias("median_price"),
+        pct("area_living_m2", 0.5).alias("median_area"),
         F.avg("_new").alias("share_new"), F.avg("_apt").alias("share_apartment"),
         F.avg("_fb").alias("fallback_share"))
     g = g.where(F.col("n") >= min_n)

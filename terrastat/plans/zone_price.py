@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.stats import grouped_quantiles
+from ..functions.quantiles import pct, summarise
 from ..operators import autocorr as A
 from ..operators import spatial_join as J
 from ..operators import weights as W
@@ -27,8 +27,7 @@ def zone_price_autocorrelation_from(spark: SparkSession, listings: DataFrame, zo
     pts = with_metric_point(valid_listings(listings)).where(F.col("x").isNotNull())
     assigned = J.points_in_polygons(pts, "fid", "x", "y", zones, "zone_id")
     v = pts.select("fid", "u").join(assigned, "fid")
-    agg = grouped_quantiles(v, ["zone_id"], "u", {"median_unit_price": 0.5},
-                            extra=[F.count(F.lit(1)).alias("n")])
+    agg = v.transform(summarise, ["zone_id"], F.count(F.lit(1)).alias("n"), pct("u", 0.5).alias("median_unit_price"))
     agg = agg.withColumn("v", F.log("median_unit_price"))
     agg_path = os.path.join(out_dir, "zone_aggregate")
     agg.write.mode("overwrite").parquet(agg_path)
