@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from ..functions import geometry as G
 from ..functions.projection import to_metric
 from ..functions.text import parse_bool, parse_number
-from ..session import scratch_path
+from ..session import path_exists, scratch_path
 from ..sources.tables import Layers, clean_doubles, table_path
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -136,16 +136,6 @@ def merge_feed_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
         F.coalesce(F.col("b.f1"), F.col("s.last_seen")).alias("last_seen"))
 
 
-def feed_latest_state_to(spark: SparkSession, feed: DataFrame, state_path: str) -> DataFrame:
-    state = merge_feed_batch(empty_state(spark), feed)
-    state.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path)
-
-
-def feed_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_latest_state_to(spark, Layers(spark, folder).listing_feed, scratch_path(spark, "feed-state"))
-
-
 def feed_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Feed latest state against the listings layer's latest row per listing id."""
     t = Layers(spark, folder)
@@ -224,16 +214,16 @@ def export_tables_to(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     rows = []
     for name, df in tables.items():
         target = os.path.join(out_dir, name)
-        try:
-            df.write.mode("overwrite" if overwrite else "errorifexists").parquet(target)
-        except AnalysisException:
+        if path_exists(spark, target) and not overwrite:
             rows.append((name, 0, "skipped"))
             continue
+        df.write.mode("overwrite" if overwrite else "errorifexists").parquet(target)
         rows.append((name, spark.read.parquet(target).count(), "written"))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, status string")
 
 
-def export_tables(spark: SparkSession, folder: str, overwrite: bool = False) -> DataFrame:
+def export_tables(spark: SparkSession, folder: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Write the listings, zones and parishes to ``out_dir`` (default: a fresh scratch folder)."""
     t = Layers(spark, folder)
-    tables = {"listings": t.listings, "zones": t.zones, "parishes": t.parishes}
-    return export_tables_to(spark, tables, scratch_path(spark, "export"), overwrite)
+    tables = {name: t.table(name, clean=False) for name in ("listings", "zones", "parishes")}
+    return export_tables_to(spark, tables, out_dir or scratch_path(spark, "export"), overwrite)

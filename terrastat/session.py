@@ -66,6 +66,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "terrastat", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` below the shared checkpoint folder and read it back.
 
