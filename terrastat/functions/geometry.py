@@ -31,6 +31,11 @@ def _ring_cross_sum_sql(r: str) -> str:
     return f"aggregate({segs}, 0D, (acc, s) -> acc + s.x1 * s.y2 - s.x2 * s.y1)"
 
 
+def signed_area_sql(r: str) -> str:
+    """Area of ring ``r``; negative where it runs clockwise."""
+    return f"{_ring_cross_sum_sql(r)} / 2"
+
+
 def _ring_moment_sql(r: str, axis: str) -> str:
     """Six times the signed first moment of ring ``r`` along ``axis``."""
     segs = _ring_segments_sql(r)

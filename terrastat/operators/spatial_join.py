@@ -105,16 +105,18 @@ def nearest_within(points: DataFrame, point_id: str, x: str, y: str,
 
 def assign_with_fallback(points: DataFrame, point_id: str, x: str, y: str,
                          polys: DataFrame, poly_id: str, max_dist: float = 100.0,
-                         geom_col: str = "geom", cell: float = DEFAULT_CELL_M) -> DataFrame:
+                         geom_col: str = "geom", cell: float = DEFAULT_CELL_M,
+                         nearest_of: DataFrame | None = None) -> DataFrame:
     """Strict containment first (lowest id when several), else nearest boundary within max_dist.
 
     One row per point with coordinates: (point_id, poly_id, method, distance_m).
+    Distances are taken to ``nearest_of`` where given, else to all polygons.
     """
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(point_id, x, y)
     inside = (points_in_polygons(pts, point_id, x, y, polys, poly_id, geom_col, cell)
               .groupBy(point_id).agg(F.min(poly_id).alias(poly_id)))
     rest = pts.join(inside.select(point_id), point_id, "left_anti")
-    near = nearest_within(rest, point_id, x, y, polys, poly_id, max_dist, geom_col, cell)
+    near = nearest_within(rest, point_id, x, y, nearest_of or polys, poly_id, max_dist, geom_col, cell)
     within = inside.select(point_id, poly_id, F.lit("within").alias("method"), F.lit(0.0).alias("distance_m"))
     nearest = near.select(point_id, poly_id, F.lit("nearest_zone").alias("method"), "distance_m")
     unassigned = (rest.join(near.select(point_id), point_id, "left_anti")

@@ -16,6 +16,7 @@ from ..functions import geometry as G
 from ..functions.projection import point_to_metric, to_lonlat, to_metric, valid_point
 from ..operators import spatial_join as J
 from ..sources.tables import Layers
+from .grids import study_area_zones
 
 FALLBACK_M = 100.0
 # Most landmark tables are a few rows; a larger one is joined without a broadcast hint.
@@ -42,8 +43,7 @@ def point_in_polygon(spark: SparkSession, folder: str) -> DataFrame:
 def fallback_assignment(listings: DataFrame, zones: DataFrame, max_dist: float = FALLBACK_M) -> DataFrame:
     """(fid, zone_id, method, distance_m): within, else nearest boundary within max_dist, else unassigned."""
     pts = projected_points(listings)
-    valid_zones = zones.where(F.col("geom").isNotNull())
-    return J.assign_with_fallback(pts, "fid", "x", "y", valid_zones, "zone_id", max_dist)
+    return J.assign_with_fallback(pts, "fid", "x", "y", zones, "zone_id", max_dist, nearest_of=study_area_zones(zones))
 
 
 def nearest_zone_fallback(spark: SparkSession, folder: str) -> DataFrame:

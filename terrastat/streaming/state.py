@@ -59,7 +59,7 @@ class StoredState:
 
 def process_new_files(spark: SparkSession, source: str, root: str, merge: Callable[[DataFrame, StoredState], None],
                       files_per_batch: int | None = None) -> None:
-    """Merge all files of a Parquet folder that were not merged before into the state below ``root``.
+    """Merge all files of a Parquet table that were not merged before into the state below ``root``.
 
     Progress is kept beside the state.  A batch whose merge was stopped, or whose end was not noted, comes again after a
     restart, so that ``merge`` must not count rows twice.
@@ -68,9 +68,12 @@ def process_new_files(spark: SparkSession, source: str, root: str, merge: Callab
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
 
+    # Streams take a folder or a pattern; the pattern below matches the path alone, so that it may be a single file too.
+    pattern = f"{source[:-1]}[{source[-1]}]"
+
     def one(batch: DataFrame, _: int) -> None:
         merge(batch, StoredState(batch.sparkSession, root))
 
-    query = (stream.parquet(source).writeStream.foreachBatch(one).option("checkpointLocation", f"{root}/progress")
+    query = (stream.parquet(pattern).writeStream.foreachBatch(one).option("checkpointLocation", f"{root}/progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
