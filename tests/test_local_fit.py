@@ -3,7 +3,7 @@
 import numpy as np
 
 from terrastat.operators.neighbors import knn_edges
-from terrastat.plans.local_regression import solve_local
+from terrastat.plans.local_regression import best_bandwidth, solve_local
 
 
 def gram(x, y):
@@ -31,3 +31,34 @@ def test_point_without_allowed_candidate_ends_the_search(spark):
     allowed = spark.createDataFrame([(1, 1)], "g bigint, g2 bigint")
     found = knn_edges(spark, points, 2, allowed=allowed).collect()
     assert sorted((r["src"], r["dst"]) for r in found) == [(1, 2), (2, 1)]
+
+
+def test_bandwidth_search_equals_dense_fits(spark):
+    rng = np.random.default_rng(8)
+    n = 90
+    place = rng.uniform(0, 10, size=(n, 2))
+    place[:12] = place[0]  # a pile
+    x = np.column_stack([rng.normal(size=n), place])
+    y = np.sin(place[:, 0]) * x[:, 0] + place[:, 1] + rng.normal(size=n) * 0.1
+    rows = [(i, *map(float, (*place[i], y[i], *x[i]))) for i in range(n)]
+    frame = spark.createDataFrame(rows, "fid long, x double, y double, target double, log_area double, dx_km double, dy_km double")
+    found = best_bandwidth(spark, frame, narrowest=8, widest=60)
+
+    def dense(h):
+        sse = trace = 0.0
+        full = np.column_stack([np.ones(n), x])
+        for i in range(n):
+            d = np.hypot(*(place - place[i]).T)
+            near = np.lexsort((np.arange(n), np.arange(n) != i, d))[:h]
+            w = (1 - (d[near] / d[near[-1]]) ** 2) ** 2 if d[near[-1]] > 0 else np.ones(h)
+            half = np.sqrt(w)[:, None]
+            hat = full[i] @ np.linalg.pinv(half * full[near], rcond=1e-7) * half[:, 0]
+            sse += (y[i] - hat @ y[near]) ** 2
+            trace += hat[list(near).index(i)]
+        return n * np.log(2 * np.pi * sse / n) + n * (n + trace) / (n - 2 - trace)
+
+    for h, aicc in found.items():
+        if h > 14:  # below, piles leave coefficients to rounding
+            assert np.isclose(aicc, dense(h), rtol=1e-6)
+    best = min(found, key=found.get)
+    assert found[best] == min(found.values()) and {best - 1, best + 1} <= found.keys() | {7, 61}
