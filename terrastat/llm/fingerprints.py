@@ -9,19 +9,16 @@ estimate of the likeness is corrected.
 
 Defined results: a null text is an empty one. Texts without words have an empty
 fingerprint, which is like another empty one (1) and unlike all others (0). A text
-of fewer than five words is one shingle. Equal texts have equal fingerprints.
+of fewer than five words is one shingle. Equal texts have equal fingerprints, and
+repeated rows stay apart. An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from ..session import materialize
-from ..sources.tables import read_table
 
 BINS = 128
 _SHIFT = 57  # leaves the leading bits that number the bins
@@ -88,38 +85,6 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(corrected)
 
 
-def next_ids(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """(doc_id, next_id): the next smaller id of every distinct id; after the smallest comes the largest.
-
-    Ids are ordered in ranges; the end of each range continues with the largest id of the next one.
-    """
-    ids = docs.select(F.col(doc_id).alias("doc_id")).where(F.col(doc_id).isNotNull()).distinct()
-    ids = materialize(docs.sparkSession, ids.repartitionByRange(F.desc("doc_id")).withColumn(
-        "part", F.spark_partition_id()), "ids")
-    first = ids.groupBy("part").agg(F.max("doc_id").alias("first"))
-    order = Window.orderBy("part")  # one row per range
-    after = first.select("part", F.coalesce(F.lead("first").over(order), F.first("first").over(order)).alias("after"))
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
-    return ids.withColumn("next", inside).join(after, "part").select("doc_id", F.coalesce("next", "after").alias("next_id"))
-
-
-def edited_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of its text with the second half taken from the next document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = next_ids(docs)
-    half = F.floor(F.length("text") / 2).cast("int")
-    wanted = docs.select("doc_id", half.alias("half")).join(order, "doc_id")
-    wanted = wanted.select(F.col("next_id"), F.col("doc_id").alias("for_id"), "half")
-    parts = docs.join(wanted, docs["doc_id"] == wanted["next_id"]).select(
-        F.col("for_id").alias("doc_id"), "next_id", F.substr("text", F.lit(1), F.col("half")).alias("part"))
-    both = docs.join(parts, "doc_id").select("doc_id", "next_id", "text", F.concat(
-        F.substr("text", F.lit(1), F.length("text") - half), "part").alias("edited"))
-    prints = both.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
-                         F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("text")).alias("fingerprint"),
-                         fingerprint(F.col("edited")).alias("edited_fingerprint"))
-    prints = materialize(spark, prints, "fingerprints")
-    others = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return prints.join(others, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add the column ``fingerprint``; one of that name is replaced, all rows and other columns stay."""
+    return docs.withColumn("fingerprint", fingerprint(F.coalesce(F.col(f"`{text}`"), F.lit(""))))

@@ -80,7 +80,7 @@ def entity_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, rank of the kind, end) of every entity, ordered; ends are exclusive."""
     found = [(s, 0, e) for s, e in _emails(text)]
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(d := re.sub("[ -]", "", m[0])) <= 19 and _luhn(d):
             found.append((m.start(), 2, m.end()))

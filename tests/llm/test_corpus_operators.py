@@ -130,6 +130,11 @@ def test_personal_data_is_masked(spark):
     assert by_id[2] == rows[1][1] and by_id[900] is None and len(found) == 9
 
 
+def test_addresses_with_thousands_of_zeros():
+    zeros = "0" * 5000
+    assert [s[1] for s in pii.entity_spans(f"{zeros}.1.1.1 and {zeros}256.1.1.1 and 0.0.0.0")] == [1, 1]
+
+
 def test_a_name_seen_only_with_one_address_is_removed(spark):
     rows = [(i, f"{w} wrote Zorro to bob@x.org on {w}day") for i, w in enumerate(["mon", "tues", "wednes", "thurs"])]
     rows += [(i, "someone wrote on") for i in range(10, 200)]
@@ -193,9 +198,12 @@ def test_fingerprints_estimate_similarity(spark):
         assert abs(r["s"] - (len(a & b) / len(a | b) if a | b else 1)) < 0.15
 
 
-def test_next_ids_go_round(spark):
-    found = {r["doc_id"]: r["next_id"] for r in fingerprints.next_ids(spark.createDataFrame([(i,) for i in range(0, 99, 3)], "doc_id bigint")).collect()}
-    assert found == {i: i - 3 if i else 96 for i in range(0, 99, 3)}
+def test_fingerprints_of_odd_rows(spark):
+    rows = [(1, None, "x"), (1, None, "y"), (None, "", "z"), (2, "A b", "z"), (3, "a  B", "z")]
+    found = fingerprints.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")).collect()
+    prints = {r["text"]: r["fingerprint"] for r in found}
+    assert len(found) == 5 and prints[None] == prints[""] == "" and prints["A b"] == prints["a  B"] != ""
+    assert fingerprints.fingerprint_documents(spark.createDataFrame([], DOCS)).collect() == []
 
 
 def test_packing_round_trip(spark, texts):
