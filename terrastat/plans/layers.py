@@ -55,6 +55,40 @@ def check_required(df: DataFrame, notes: DataFrame, layer: str, geometry: str =
         raise ValueError(f"layer {layer} lacks required columns: {', '.join(missing)}")
 
 
+def load_validated_layers_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write all spatial layers in the metric CRS to ``out_dir``; nothing is written unless every layer has its columns.
+
+    One row per layer: rows, required columns checked, rows with geometry, and the extent of what was written. Listings
+    at longitude and latitude 0 are written, but do not count for the extent.
+    """
+    notes = Layers(spark, folder).layer_notes
+    layers = {name: spark.read.parquet(table_path(folder, name)) for name in INVENTORY_LAYERS}
+    required = {name: required_columns(notes, name) for name in layers}
+    lacking = [f"{name} ({', '.join(missing)})" for name, df in layers.items()
+               if (missing := [c for c in required[name] if c not in df.columns])]
+    if lacking:
+        raise ValueError(f"required columns are missing in {'; '.join(lacking)}")
+    out = []
+    for name, df in layers.items():
+        target, points = os.path.join(out_dir, name), name == "listings"
+        if points:
+            metric = F.when(F.col("geom").isNotNull(), to_metric(F.col("geom.x"), F.col("geom.y"))).cast(df.schema["geom"].dataType)
+            df = df.withColumn("_placed", (F.col("geom.x") != 0) | (F.col("geom.y") != 0)).withColumn("geom", metric)
+            box = [F.when(F.col("_placed"), F.col(f"geom.{c}")) for c in "xyxy"]
+        else:
+            box = [G.polygon_bbox("geom")[c] for c in ("minx", "miny", "maxx", "maxy")]
+        df.drop("_placed").write.parquet(target)
+        extent = [f(b).alias(c) for f, b, c in zip((F.min, F.min, F.max, F.max), box, ("min_x", "min_y", "max_x", "max_y"))]
+        out.append(df.agg(F.count(F.lit(1)).alias("n_rows"), F.count("geom").alias("with_geometry"), *extent).select(
+            F.lit(name).alias("layer_name"), "n_rows", F.lit(len(required[name])).cast("long").alias("required"),
+            "with_geometry", "min_x", "max_x", "min_y", "max_y"))
+    return _union(out)
+
+
+def load_validated_layers(spark: SparkSession, folder: str) -> DataFrame:
+    return load_validated_layers_to(spark, folder, scratch_path(spark, "validated-layers"))
+
+
 def ingest_listing_layer_to(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
     """Checked, projected point table written to ``out_path`` and read back."""
     t = Layers(spark, folder)
