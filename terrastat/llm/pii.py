@@ -2,15 +2,16 @@
 
 Mentions of e-mail addresses, IP addresses, payment cards and telephone numbers
 are the protected entities. A name or nickname beside them can reveal an entity
-just as well. How much it does is estimated over the whole corpus: with n(t) the
-occurrences of a term, n(e) those of an entity and n(t, e) those of the term
-within a few words of the entity, the disclosure is the pointwise mutual
-information of the two as a share of the entity's own information,
+just as well. How much it does is estimated over the whole corpus: of a term's
+occurrences, the share within a few words of the entity is the probability of the
+entity given the term. With p its lower confidence limit, -log2 p bits of doubt
+are left about who is meant, and the disclosure is
 
-    log2(N n(t, e) / (n(t) n(e))) / log2(N / n(e)),
+    1 + log2(p) / 10,
 
-1 where the term occurs with this entity alone. Terms above one threshold are
-generalised, above a higher one removed, wherever they stand in any document.
+1 where the term settles the entity and 0 where the entity stays hidden among 1,024.
+It depends on the evidence only, not on the size of the corpus. Terms above one threshold
+are generalised, above a higher one removed, wherever they stand in any document.
 Copies of a passage are one piece of evidence. Where an entity has ``min_contexts``
 different surroundings, a term must be in as many of them. A rarer entity is judged
 with the help of all entities of its kind: each missing surrounding counts as much as
@@ -57,6 +58,8 @@ _TERM = re.compile(r"[^\W\d_]{3,}")
 #: Every text with an entity matches; only such texts are searched for them.
 _LIKELY = r"@|[0-9][ ().0-9-]{6}"
 _REACH = 6  # terms on either side of a mention
+_HIDDEN = 10.0  # bits of doubt at which nothing is disclosed
+_Z = 0.8416  # normal quantile of the one-sided confidence of 80 %
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -117,7 +120,7 @@ def _spaced(data: np.ndarray) -> np.ndarray:
     return out
 
 
-_BESIDE = "array<struct<kind:int,entity:bigint,term:bigint,context:bigint,first:int>>"
+_BESIDE = "array<struct<kind:int,entity:bigint,term:bigint,context:bigint>>"
 
 
 def _beside(texts: pa.Array) -> pa.Array:
@@ -128,19 +131,16 @@ def _beside(texts: pa.Array) -> pa.Array:
         spans = entity_spans(text)
         own = []
         for s, rank, e in spans:
-            first = 1
             terms = [(a, b) for a, b in _terms_beside(text, s, e) if not any(x < b and a < y for x, _, y in spans)]
-            around = " ".join(text[a:b] for a, b in terms)
+            around = "".join(text[a:b] for a, b in terms)
             for a, b in terms:
-                own.append((len(found), rank, first))
-                first = 0
+                own.append((len(found), rank))
                 found += [re.sub(r"[^0-9A-Za-z]", "", text[s:e]) + KINDS[rank], text[a:b], around]
         beside.append(own)
     hashed = _hashes(found)
-    near = pa.list_(pa.struct([("kind", pa.int32()), *((n, pa.int64()) for n in ("entity", "term", "context")),
-                               ("first", pa.int32())]))
-    return pa.array([[{"kind": rank, "entity": hashed[k], "term": hashed[k + 1], "context": hashed[k + 2], "first": first}
-                      for k, rank, first in own] for own in beside], near)
+    near = pa.list_(pa.struct([("kind", pa.int32()), *((n, pa.int64()) for n in ("entity", "term", "context"))]))
+    return pa.array([[{"kind": rank, "entity": hashed[k], "term": hashed[k + 1], "context": hashed[k + 2]}
+                      for k, rank in own] for own in beside], near)
 
 
 def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -173,6 +173,13 @@ def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
+def lower_limit(hits: Column, trials: Column) -> Column:
+    """Lower confidence limit of a probability (Wilson's score interval)."""
+    share = hits / trials
+    spread = _Z * F.sqrt(share * (1 - share) / trials + _Z ** 2 / (4 * trials * trials))
+    return (share + _Z ** 2 / (2 * trials) - spread) / (1 + _Z ** 2 / trials)
+
+
 def _disclosing(docs: DataFrame, text: str, min_contexts: int, general: float, remove: float) -> DataFrame:
     """(term, rank): terms whose disclosure of any entity exceeds a threshold."""
     likely = F.regexp_like(F.col(f"`{text}`"), F.lit(_LIKELY))
@@ -180,19 +187,16 @@ def _disclosing(docs: DataFrame, text: str, min_contexts: int, general: float, r
     beside = materialize(docs.sparkSession, beside, "beside")
     pairs = beside.groupBy("kind", "entity", "term", "context").agg(F.count(F.lit(1)).alias("n")).groupBy(
         "kind", "entity", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
-    mentions = beside.groupBy("entity").agg(F.sum("first").alias("n_entity"),
-                                            F.count_distinct("context").alias("surroundings"))
-    blanks = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit(""))) + 1
-    total = F.lit(float(docs.select(F.sum(blanks)).first()[0] or 1))
+    mentions = beside.groupBy("entity").agg(F.count_distinct("context").alias("surroundings"))
     pairs = materialize(docs.sparkSession, pairs.join(mentions, "entity").join(term_counts(docs, text), "term"), "pairs")
     further = F.col("contexts") - 1
-    others = further + F.greatest(F.lit(0), F.col("n") - F.col("n_both"))
+    elsewhere = F.greatest(F.lit(0), F.col("n") - F.col("n_both"))
+    others = further + elsewhere
     again = {r["kind"]: r["again"] for r in pairs.where(others > 0).groupBy("kind").agg(F.avg(further / others).alias("again")).collect()}
     pooled = F.get(F.array(*[F.lit(float(again.get(k, 0))) for k in range(4)]), F.col("kind"))
     missing = F.greatest(F.lit(0), min_contexts - F.col("contexts"))
-    certain = (F.col("contexts") + missing * pooled) / (F.col("contexts") + missing)
-    information = F.log2(total / F.col("n_entity"))
-    disclosure = F.log2(certain * total * F.col("n_both") / (F.col("n") * F.col("n_entity"))) / information
+    certain = lower_limit(F.col("contexts") + missing * pooled, F.col("contexts") + missing + elsewhere)
+    disclosure = 1 + F.log2(certain) / _HIDDEN
     rank = F.when(disclosure >= remove, KINDS.index("name")).otherwise(KINDS.index("term"))
     judged = (F.col("contexts") >= min_contexts) | (F.col("surroundings") < min_contexts)
     return pairs.where(judged & (disclosure >= general)).groupBy("term").agg(F.max(rank).cast("int").alias("rank"))
