@@ -1,14 +1,15 @@
 """Finding benchmark items in documents by SimHash windows and exact verification.
 
-Every item has windows of one size: nearly the item's own, or a half, a third, ...
-of a longer one. Every window of that size in every document gets a 64-bit SimHash
+Every item has windows of one size, the longest of which one is sure to be left in any
+passage that is similar enough. Every window of that size in every document gets a 64-bit SimHash
 of its words. Windows within ``RADIUS`` bits of an item's
 window are candidates: their fingerprints are cut into ``RADIUS + 1`` blocks, of
 which at least one must then be equal, so that the look-up by blocks misses none.
 A candidate's place in the document is compared with the whole item by weighted
 Jaccard similarity of their five-word shingles (a shingle that few items have
-weighs more; the counts cover the whole benchmark). A passage with so few changed words that it still reaches the least
-similarity leaves one of the item's windows as it was, and is found for sure.
+weighs more; the counts cover the whole benchmark). The window size follows from the same
+weights, so that a passage with the telling part of an item is found without the part
+that many items share.
 
 Letters count in either case, and ASCII punctuation only separates words. Items are
 taken in blocks of bounded size, each against all documents, so that no task and
@@ -63,14 +64,51 @@ def simhashes(sums: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _unchanged_words(words: int, least: float) -> int:
-    """The longest unchanged run that is sure to be left in a passage which still reaches the least similarity.
+def break_costs(weights: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+    """The least weight an item loses when none of its windows of ``size`` words stays as it was.
 
-    Of n shingles, n (1 - s) / (1 + s) may differ on either side. A changed word
-    costs one shingle at either end and five in between, where it splits a run.
+    ``weights`` has a row per place and a column per item: the weight of the
+    shingle that starts there, 0 behind the last. A text is broken between two of its
+    words, which costs every shingle across the break; a changed word costs more. Breaks
+    lie fewer than ``size`` words apart, and shingles that two of them share are lost once.
     """
-    lost = int((words - SHINGLE + 1) * (1 - least) / (1 + least))
-    return max(SHINGLE, min((words - (lost - SHINGLE * k) - k) // (k + 1) for k in range(lost // SHINGLE + 1)))
+    upto = np.concatenate([np.zeros((1, weights.shape[1])), np.cumsum(weights, axis=0)])
+    cost = np.full(upto.shape, np.inf)
+    cost[0] = 0
+    least = np.full(weights.shape[1], np.inf)
+    for at in range(1, len(weights)):
+        far, first = max(0, at - SHINGLE + 1), max(0, at - size + 1)
+        cost[at] = cost[first:far + 1].min(axis=0) + upto[at] - upto[far]
+        for before in range(far + 1, at):
+            np.minimum(cost[at], cost[before] + upto[at] - upto[before], out=cost[at])
+        last = (at < words) & (at > words - size)
+        least[last] = np.minimum(least[last], cost[at][last])
+    return least
+
+
+def window_sizes(hashes: list[np.ndarray], shingles: list[np.ndarray], weights: list[np.ndarray], least: float) -> np.ndarray:
+    """For each item the longest window of which one is sure to be left in a passage that reaches the least similarity.
+
+    Items come with their distinct shingles in order and the weights of these. Such a passage has at least that share of the item's own weight. A shingle that
+    an item repeats may be lost at one place and stay at another, and counts nothing here.
+    """
+    words = np.array([len(h) for h in hashes], np.int64)
+    sizes, order = np.full(len(words), SIZES[0]), np.argsort(words, kind="stable")
+    order = order[words[order] >= SHINGLE]
+    while len(order):
+        longest = int(words[order[-1]])
+        own, order = order[-max(1, 1_000_000 // longest):], order[:-max(1, 1_000_000 // longest)]
+        at_place, spare = np.zeros((longest, len(own))), np.zeros(len(own))
+        for column, item in enumerate(own):
+            which = np.searchsorted(shingles[item], chain(hashes[item], SHINGLE))
+            at_place[:len(which), column] = np.where(np.bincount(which) == 1, weights[item], 0)[which]
+            spare[column] = (1 - least) * weights[item].sum() * (1 + 1e-9)
+        for size in SIZES[1:]:
+            sure = (words[own] >= size) & (break_costs(at_place, words[own], int(size)) > spare)
+            if not sure.any():
+                break
+            sizes[own[sure]] = size
+    return sizes
 
 
 class ItemIndex:
@@ -82,10 +120,11 @@ class ItemIndex:
         weights = weigh(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]))
         self.weights = np.split(weights, np.cumsum([len(s) for s in self.shingles])[:-1])
         rows: dict[int, list[tuple[np.uint64, int, int]]] = {}
+        sizes = window_sizes(hashes, self.shingles, self.weights, least)
         for item, h in enumerate(hashes):
             if len(h) < SHINGLE:
                 continue
-            size = int(SIZES[SIZES <= _unchanged_words(len(h), least)][-1])
+            size = int(sizes[item])
             for at, fingerprint in enumerate(simhashes(word_sums(h), size)):
                 rows.setdefault(size, []).append((fingerprint, item, at))
         self.windows = {}
@@ -99,9 +138,12 @@ class ItemIndex:
                 blocks.append((order, first, np.diff(first) > 0))
             self.windows[size] = (prints, item, at, blocks)
 
-    def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """Distinct (item, first word) at which an item would lie, by windows within the radius."""
-        sums, found = word_sums(hashes), [np.zeros((0, 2), np.int64)]
+    def candidates(self, hashes: np.ndarray, first_words: np.ndarray) -> np.ndarray:
+        """Distinct (item, first word, text) at which an item would lie, by windows of one text within the radius.
+
+        The first word may lie before the text, where the text has only the end of an item.
+        """
+        sums, found = word_sums(hashes), [np.zeros((0, 3), np.int64)]
         for size, (prints, item, at, blocks) in self.windows.items():
             own = simhashes(sums, size)
             for b, (order, first, used) in enumerate(blocks):
@@ -111,8 +153,9 @@ class ItemIndex:
                 n = hi - lo
                 place = np.repeat(hit, n)
                 window = order[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                near = np.bitwise_count(own[place] ^ prints[window]) <= RADIUS
-                found.append(np.stack([item[window[near]], place[near] - at[window[near]]], 1))
+                text = np.searchsorted(first_words, place, "right") - 1
+                near = (np.bitwise_count(own[place] ^ prints[window]) <= RADIUS) & (place + size <= first_words[text + 1])
+                found.append(np.stack([item[window[near]], place[near] - at[window[near]], text[near]], 1))
         return np.unique(np.concatenate(found), axis=0)
 
     def similarity(self, item: int, shingles: np.ndarray, weights: np.ndarray) -> float:
@@ -178,12 +221,10 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
                 for lo, _, data, offsets in slices(pc.utf8_lower(batch.column(1))):
                     h, first = word_hashes(data, offsets, PUNCTUATION)
                     best: dict[tuple[int, int], tuple[float, int]] = {}
-                    near = index.candidates(h).tolist()
+                    near = index.candidates(h, first).tolist()
                     shingles = chain(h, SHINGLE) if near else h[:0]
                     weights = weigh(shingles)
-                    for i, at in near:
-                        middle = min(max(at + index.words[i] // 2, 0), len(h) - 1)
-                        doc = int(np.searchsorted(first, middle, "right")) - 1
+                    for i, at, doc in near:
                         begin, end = max(at, int(first[doc])), min(at + index.words[i], int(first[doc + 1]))
                         if end - begin < SHINGLE:
                             continue

@@ -122,6 +122,32 @@ def test_items_do_not_depend_on_their_block(spark):
     assert len(one) >= 41 and one == pytest.approx(many)
 
 
+def test_the_telling_part_of_an_item_is_found_without_the_shared_part(spark):
+    rng = random.Random(41)
+    template = prose(rng, 37)
+    own = [prose(rng, 28) for _ in range(60)]
+    items = [(i, template + " " + text) for i, text in enumerate(own)] + [(i, template + " " + prose(rng, 28)) for i in range(60, 2000)]
+    docs = spark.createDataFrame(list(enumerate(own)) + [(99, template)], DOCS)
+    found = decontamination.find_items(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(60)}
+
+
+def test_break_costs_equal_all_ways_to_break_a_text():
+    rng = np.random.default_rng(8)
+    for n, size in itertools.product((6, 9, 12), (6, 7, 8)):
+        if size > n:
+            continue
+        weights = np.concatenate([rng.random(n - 4), np.zeros(4)])
+        best = math.inf
+        for breaks in itertools.product((0, 1), repeat=n - 1):
+            at = [k + 1 for k, b in enumerate(breaks) if b]
+            if all(any(a < b < a + size for b in at) for a in range(n - size + 1)):
+                lost = {s for b in at for s in range(max(0, b - 4), b)}
+                best = min(best, sum(weights[s] for s in lost))
+        found = decontamination.break_costs(weights[:, None], np.array([n]), size)
+        assert found[0] == pytest.approx(best)
+
+
 def test_personal_data_is_masked(spark):
     rows = [(1, "mail a.b@c.org, card 4111 1111 1111 1111, call +1 (555) 010-9999 from 10.0.0.1"), (2, "1.2.3.999 x@y")]
     found = pii.mask_personal_data(spark.createDataFrame(rows + odd_rows(random.Random(1)), DOCS)).collect()
@@ -142,6 +168,16 @@ def test_a_name_seen_only_with_one_address_is_removed(spark):
     assert found[0] == "mon wrote  to [EMAIL] on monday" and found[10] == "someone wrote on"
 
 
+@pytest.mark.parametrize("others", [50, 20_000])
+def test_a_term_is_judged_alike_in_a_small_and_a_large_corpus(spark, others):
+    rows = [(i, f"{w} wrote Zorro to bob@x.org on {w}day") for i, w in enumerate(["mon", "tues", "wednes", "thurs"])]
+    rows += [(5, "once Mirabel met cat@z.org near Oldtown"), (6, "Mirabel"), (7, "Oldtown"), (8, "once met near")]
+    rows += [(i, "someone wrote on") for i in range(10, 10 + others)]
+    found = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[0] == "mon wrote  to [EMAIL] on monday"
+    assert found[5] == "once Mirabel met [EMAIL] near Oldtown"
+
+
 def test_a_disclosing_name_goes_from_all_documents(spark):
     rows = [(i, f"{w} wrote Zorro to bob@x.org on {w}day") for i, w in enumerate(["mon", "tues", "wednes", "thurs"])]
     rows += [(5, "“Zorro”, é zorro’s " + "and so on " * 8 + "bob@x.org")] + [(i, "someone wrote on") for i in range(10, 4000)]
