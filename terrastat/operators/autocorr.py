@@ -53,7 +53,7 @@ def moran_global(values: DataFrame, edges: DataFrame, id_col: str = "id", value_
         F.col("zz"))
     if not with_variance:
         return out.drop("zz")
-    sums = _s1_s2(edges, by)
+    sums = weight_moments(edges, by)
     out = out.join(sums, by, "left") if by else out.crossJoin(sums)
     nn = F.col("n").cast("double")
     e_i = F.col("expected_i")
@@ -67,7 +67,7 @@ def moran_global(values: DataFrame, edges: DataFrame, id_col: str = "id", value_
     return out.drop("zz", "s1", "s2")
 
 
-def _s1_s2(edges: DataFrame, by: list[str]) -> DataFrame:
+def weight_moments(edges: DataFrame, by: list[str]) -> DataFrame:
     """S1 = ½Σ(w_ij + w_ji)², S2 = Σ_i (row_i + col_i)², per group."""
     rev = edges.select(*by, F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("weight").alias("rw"))
     both = edges.join(rev, by + ["src", "dst"], "full_outer")
