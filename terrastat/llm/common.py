@@ -29,3 +29,11 @@ def with_struct(df: DataFrame, value: Column, fields: list[str]) -> DataFrame:
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in {f.lower() for f in fields}]
     wide = df.select("*", value.alias(held))
     return wide.select(*kept, *[F.col(held)[f].alias(f) for f in fields])
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """The name, with as many underscores before it as it takes to clash with no column."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

@@ -36,7 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .common import prepare_workers
+from .common import free_name, prepare_workers
 from .mapped import look_up, save_table
 from .words import PUNCTUATION, chain, slices, word_hashes
 
@@ -247,9 +247,10 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
 
 def without_items(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents that contain no benchmark item; documents without an id are judged like any other."""
-    found = find_items(docs, items, **options).select("doc_id").distinct().withColumnRenamed("doc_id", "_found")
+    name = free_name(docs.columns, "_found")
+    found = find_items(docs, items, **options).select(F.col("doc_id").alias(name)).distinct()
     key = options.get("doc_id", "doc_id")
-    return docs.join(found, F.col(f"`{key}`").eqNullSafe(F.col("_found")), "left_anti")
+    return docs.join(found, F.col(f"`{key}`").eqNullSafe(F.col(name)), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ from pyspark.sql.functions import arrow_udf
 from ..operators.components import connected_components
 from ..session import materialize
 from ..sources.tables import read_table
-from .common import prepare_workers
+from .common import free_name, prepare_workers
 from .words import chain, mix, slices, word_hashes
 
 SHINGLE = 5
@@ -249,10 +249,11 @@ def link_documents(docs: DataFrame, least: float = 0.75, text: str = "text", doc
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One document of each component stays, the one with the smallest id; of rows equal in id and text one stays."""
     key, text = options.get("doc_id", "doc_id"), options.get("text", "text")
+    name = free_name(docs.columns, "_id")
     found = materialize(docs.sparkSession, link_documents(docs, **options), "components")
-    later = found.where("component_id <> doc_id").select("doc_id").distinct().withColumnRenamed("doc_id", "_id")
-    twice = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("_id"))
-    same = F.col(f"`{key}`").eqNullSafe(F.col("_id"))
+    later = found.where("component_id <> doc_id").select("doc_id").distinct().withColumnRenamed("doc_id", name)
+    twice = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias(name))
+    same = F.col(f"`{key}`").eqNullSafe(F.col(name))
     first = docs.join(later, same, "left_anti")
     return first.join(twice, same, "left_anti").unionByName(first.join(twice, same, "left_semi").dropDuplicates([key, text]))
 

@@ -40,7 +40,7 @@ from pyspark.sql.functions import arrow_udf
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .common import prepare_workers
+from .common import free_name, prepare_workers
 from .mapped import look_up, save_table
 from .words import PUNCTUATION, prefix_hashes, slices, stretch_hashes, word_hashes, words
 
@@ -240,8 +240,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
                                            for x in (base, every)], ["base", "all"])
 
     found = arrow_udf(find, f"base {SPANS}, all {SPANS}")(F.col(f"`{text}`"))
-    return docs.select(*[F.col(f"`{c}`") for c in keep], found.alias("_found")).select(
-        *[F.col(f"`{c}`") for c in keep], "_found.base", "_found.all")
+    name = free_name(keep, "_found")
+    return docs.select(*[F.col(f"`{c}`") for c in keep], found.alias(name)).select(
+        *[F.col(f"`{c}`") for c in keep], f"{name}.base", f"{name}.all")
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
