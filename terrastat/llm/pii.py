@@ -40,7 +40,7 @@ from pyspark.sql.functions import arrow_udf
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .common import free_name, prepare_workers
+from .common import count_of_kind, free_name, prepare_workers
 from .mapped import look_up, save_table
 from .words import PUNCTUATION, prefix_hashes, slices, stretch_hashes, word_hashes, words
 
@@ -276,6 +276,6 @@ def span_text(spans: Column) -> Column:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and spans of the personal data in every document."""
     found = find_personal_data(read_table(spark, folder, "documents"), keep=["doc_id"])
-    counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    counts = [count_of_kind("base", k).alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"),
                         span_text(F.col("all")).alias("spans"))
