@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .common import count_of_kind
 
 #: Kinds in the order in which spans at one place are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -151,6 +152,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     labelled, held_out = labelled_tokens(docs), F.pmod(F.xxhash64("token"), F.lit(5)) == 0
     ratios = fit_ratios(labelled.where(~held_out))
     found = find_secrets(docs, ratios, margin=fit_margins(labelled.where(held_out), ratios))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [count_of_kind("base", k).alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"),
                         span_text(F.col("all")).alias("spans"))
