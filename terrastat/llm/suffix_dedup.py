@@ -47,6 +47,7 @@ LENGTH = 50
 CORE = 24
 _SIDE = LENGTH - CORE  # bytes that a string can have before or behind its anchor
 _HELD = 400_000
+_SHARD_BYTES = 1 << 21  # text per shard, so that the memory of a merge does not grow with the corpus
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -81,6 +82,19 @@ def _within(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards)).astype(np.uint32) ^ hashes.astype(np.uint32)
 
 
+def _run_edges(shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that occur in a sorted column, and where the rows of each begin (one more entry than shards)."""
+    used, begin = np.unique(shard, return_index=True)
+    return used, np.append(begin, len(shard))
+
+
+def _binaries(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value for the rows between each two edges."""
+    values = np.ascontiguousarray(values)
+    width = values.itemsize * int(np.prod(values.shape[1:]))
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * width).astype(np.int32)), pa.py_buffer(values)])
+
+
 def _anchor_sets(docs: DataFrame, shards: int) -> DataFrame:
     """(shard, once, often): hashes of a task's anchors, by whether they lie in one of its texts or in several."""
 
@@ -91,12 +105,11 @@ def _anchor_sets(docs: DataFrame, shards: int) -> DataFrame:
         begin = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
         often = np.minimum.reduceat(doc, begin) != np.maximum.reduceat(doc, begin)
         hashes = hashes[begin]
-        bounds = np.searchsorted(_shard(hashes, shards), np.arange(shards + 1))
+        used, edges = _run_edges(_shard(hashes, shards))
         keys = _within(hashes, shards)
-        for i in np.flatnonzero(np.diff(bounds)).tolist():
-            own, flag = keys[bounds[i]:bounds[i + 1]], often[bounds[i]:bounds[i + 1]]
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([i], pa.int32()), "once": [own[~flag].tobytes()],
-                                              "often": [own[flag].tobytes()]})
+        several = np.concatenate([[0], np.cumsum(often)])[edges]
+        yield pa.RecordBatch.from_pydict({"shard": pa.array(used, pa.int32()), "once": _binaries(keys[~often], edges - several),
+                                          "often": _binaries(keys[often], several)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n, row = [], 0, 0
@@ -152,14 +165,16 @@ def shared_prefixes(suffixes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.where(same.all(1), suffixes.shape[1], same.argmin(1))]).astype(np.uint8)
 
 
-def front_coded(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shared prefix lengths of sorted rows, and what follows them."""
+def front_coded(suffixes: np.ndarray, begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Shared prefix lengths of sorted rows, and what follows them. A new run may begin at some rows."""
     shared = shared_prefixes(suffixes)
+    if begins is not None:
+        shared[begins] = 0
     return shared, suffixes[np.arange(suffixes.shape[1]) >= shared[:, None]]
 
 
 def front_decoded(shared: np.ndarray, rest: np.ndarray, width: int = LENGTH) -> np.ndarray:
-    """The rows of a front-coded run."""
+    """The rows of a front-coded run, or of several, one after another."""
     own = np.arange(width) >= shared[:, None]
     out = np.zeros((len(shared), width), np.uint8)
     out[own] = rest
@@ -235,13 +250,13 @@ def _suffix_runs(docs: DataFrame, folder: str, shards: int) -> DataFrame:
         padded[:, :LENGTH] = behind
         columns = padded.view(">u8").astype(np.uint64)
         order = np.lexsort((*columns.T[::-1], shard))
-        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-        for i in np.flatnonzero(np.diff(bounds)).tolist():
-            own = order[bounds[i]:bounds[i + 1]]
-            shared, rest = front_coded(behind[own])
-            values = shared, rest, around[own, :_SIDE], room[own], doc[own], row[own], place[own]
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([i], pa.int32()),
-                                              **{c: [v.astype(t).tobytes()] for (c, t), v in zip(_RUN.items(), values)}})
+        used, edges = _run_edges(shard[order])
+        shared, rest = front_coded(behind[order], edges[:-1])
+        told = np.concatenate([[0], np.cumsum(LENGTH - shared.astype(np.int64))])[edges]
+        values = shared, rest, around[order, :_SIDE], room[order], doc[order], row[order], place[order]
+        yield pa.RecordBatch.from_pydict({"shard": pa.array(used, pa.int32()),
+                                          **{c: _binaries(v.astype(t), told if c == "rest" else edges)
+                                             for (c, t), v in zip(_RUN.items(), values)}})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -293,7 +308,9 @@ def repeated_strings(before: np.ndarray, room: np.ndarray, doc: np.ndarray, shar
 def _merged(table: pa.Table) -> pa.Table:
     """Merge a shard's runs and report the stretches that smaller documents have too."""
     parts = {c: [np.frombuffer(x.as_buffer(), t) for x in table.column(c)] for c, t in _RUN.items()}
-    order, shared = merge_runs([(s, front_decoded(s, r)) for s, r in zip(parts["shared"], parts["rest"])])
+    rows = front_decoded(np.concatenate(parts["shared"]), np.concatenate(parts.pop("rest")))
+    ends = np.cumsum([len(s) for s in parts["shared"]])
+    order, shared = merge_runs(list(zip(parts["shared"], np.split(rows, ends[:-1]))))
     before, room = (np.concatenate(parts[c]).reshape(-1, n)[order] for c, n in (("before", _SIDE), ("room", 2)))
     doc, row, place = (np.concatenate(parts[c])[order] for c in ("doc", "row", "place"))
     most, least = repeated_strings(before, room, doc, shared)
@@ -302,6 +319,11 @@ def _merged(table: pa.Table) -> pa.Table:
     return pa.table({"row": row[hit], "start": start, "end": end})
 
 
+def shard_count(text_bytes: int, partitions: int) -> int:
+    """Shards for a corpus of this size: two for each partition, and more where these would be large."""
+    return max(2 * partitions, -(-text_bytes // _SHARD_BYTES))
+
+
 def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(row, removed): per document that loses text, its stretches as (start, end); ``row`` is ``row_key``."""
     spark = docs.sparkSession
@@ -309,7 +331,8 @@ def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     place = urlparse(scratch_path(spark, "anchors"))
     if place.scheme not in ("", "file"):
         raise ValueError("suffix sorting needs a checkpoint folder that workers see as a file system")
-    folder, shards = place.path, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    folder, shards = place.path, shard_count(size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     last = F.lit((1 << 63) - 1)
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), last).alias("doc"), row_key(doc_id, text).alias("row"),
                        F.col(text).alias("text"))
