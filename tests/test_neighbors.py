@@ -3,6 +3,7 @@ import pytest
 
 from terrastat.operators import components as C
 from terrastat.operators import neighbors as N
+from terrastat.operators.nearest_tiles import nearest_in_tiles
 
 
 def _points(spark, rows):
@@ -66,3 +67,13 @@ def test_connected_components_on_chains_and_islands(spark):
     assert got[101] == (100, 3)
     assert got[60] == (40, 3)
     assert got[7777] == (7777, 1)
+
+
+def test_neighbours_across_many_small_tiles_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, float(x), float(y)) for i, (x, y) in enumerate(np.r_[rng.uniform(0, 1000, (250, 2)), rng.integers(0, 5, (60, 2))])]
+    rows += [(900 + i, 400.0, 400.0) for i in range(40)] + [(2000, 90000.0, -40000.0)]
+    found = {}
+    for r in nearest_in_tiles(spark, _points(spark, rows), len(rows), 3, "small-tiles", tile_points=10).collect():
+        found.setdefault(r["src"], []).append((r["rank"], r["dst"]))
+    assert {src: [dst for _, dst in sorted(near)] for src, near in found.items()} == _brute_knn(rows, 3)
