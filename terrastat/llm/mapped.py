@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 from functools import cache
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import mounted_folder, save_arrays
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -24,24 +23,10 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begin, np.diff(np.append(begin, len(values)))
 
 
-def save_arrays(folder: str, shard: int, **arrays: np.ndarray) -> None:
-    """Write each array; a repeated task replaces its files in one step."""
-    os.makedirs(folder, exist_ok=True)
-    for name, values in arrays.items():
-        path = os.path.join(folder, f"{name}-{shard:06d}.npy")
-        own = f"{path}.{os.getpid()}"
-        with open(own, "wb") as f:
-            np.save(f, values)
-        os.replace(own, path)
-
-
 def save_table(table: DataFrame, key: str, value: str) -> tuple[str, int]:
     """Write a table of distinct keys and positive numbers as sorted arrays; returns their folder and the number of shards."""
     spark = table.sparkSession
-    place = urlparse(scratch_path(spark, key))
-    if place.scheme not in ("", "file"):
-        raise ValueError("sorted arrays need a checkpoint folder that workers see as a file system")
-    folder, shards = place.path, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, shards = mounted_folder(spark, key), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def save(rows: pa.Table) -> pa.Table:
         keys, values = rows.column(key).to_numpy().view(np.uint64), rows.column(value).to_numpy()
