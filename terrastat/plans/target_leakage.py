@@ -53,7 +53,7 @@ def leakage_of(spark: SparkSession, rows: DataFrame, numeric: list[str], categor
         for s, f in enumerate(own):
             if fits[s] is not None and train[f] >= FEWEST:
                 held.append(wide.where(F.col("fold") == f).select(
-                    F.lit(variant).alias("variant"), "fold", "target", fits[s].predict(f"f{s}").alias("pred")))
+                    F.lit(variant).alias("variant"), "fold", "target", F.col(f"p{s}").alias("pred")))
     found = {(r["variant"], r["fold"]): r for r in R.metrics(
         reduce(DataFrame.unionByName, held), F.col("pred"), "target", by=["variant", "fold"]).collect()} if held else {}
     out = []
